@@ -50,7 +50,7 @@ def top_jobs(actions: DataFrame, n: int = 600) -> DataFrame:
 def keep_top_jobs(actions: DataFrame, n: int = 600) -> DataFrame:
     """Rows of the ``n`` most active jobs; the top list is bounded by ``n`` and broadcast."""
     top = top_jobs(actions, n).select("job_no")
-    return actions.join(F.broadcast(top), "job_no", "left_semi")
+    return actions.join(F.broadcast(top), "job_no", "left_semi").select(*actions.columns)
 
 
 def pair_mean_scores(scored: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def requested_users(pairs: DataFrame) -> DataFrame:
 
 def rows_of_users(rows: DataFrame, users: DataFrame, key: str = "uid") -> DataFrame:
     """Rows whose ``key`` is among ``users``; a semi join never multiplies rows."""
-    return rows.join(users.select(key), key, "left_semi")
+    return rows.join(users.select(key), key, "left_semi").select(*rows.columns)
 
 
 def constant_submission(pairs: DataFrame, value: int = 1) -> DataFrame:

@@ -52,15 +52,17 @@ FROM s WHERE job_no IS NOT NULL AND score IS NOT NULL GROUP BY uid, job_no
 """
 
 LOOKUP_JOB_TITLES_SQL = """
-WITH latest AS (SELECT job_no, arg_max(job, (updated_at, job, job_type)) AS job,
-                       arg_max(job_type, (updated_at, job, job_type)) AS job_type
-                FROM job_posts GROUP BY job_no)
+WITH latest AS (SELECT job_no, job, job_type FROM (
+                  SELECT *, row_number() OVER (PARTITION BY job_no ORDER BY updated_at DESC, job DESC) AS rn
+                  FROM job_posts) WHERE rn = 1)
 SELECT a.event_id, a.uid, a.job_no, l.job, l.job_type
 FROM job_actions a LEFT JOIN latest l ON a.job_no = l.job_no
 """
 
 ENRICH_SCORED_ACTIONS_SQL = """
-WITH latest AS (SELECT job_no, arg_max(job, (updated_at, job)) AS job FROM job_posts GROUP BY job_no)
+WITH latest AS (SELECT job_no, job FROM (
+                  SELECT *, row_number() OVER (PARTITION BY job_no ORDER BY updated_at DESC, job DESC) AS rn
+                  FROM job_posts) WHERE rn = 1)
 SELECT a.event_id, a.uid, a.job_no,
        CAST(CASE WHEN a.action = 'applyJob' THEN 5 WHEN a.action = 'saveJob' THEN 3
                  WHEN a.action = 'viewJob' THEN 2 WHEN a.action = 'viewCust' THEN 1 END AS DOUBLE) AS score,
