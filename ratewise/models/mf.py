@@ -25,7 +25,6 @@ import time
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,12 +138,30 @@ def loss(rows: DataFrame, model: MfModel, reg: float, user_col: str, item_col: s
 PARTIAL_SCHEMA = "id bigint, stats array<double>"
 
 
-def _id_reducer():
-    """A function summing the rows of ``stats`` that share an id.
+def _arrow_helpers():
+    """Conversions between Arrow list columns and 2-D NumPy arrays, built per task factory.
 
-    Built inside each task factory so the closures shipped to Python workers
-    are self-contained and need no import of this package there.
+    Kept inside a factory so the closures shipped to Python workers are
+    self-contained and need no import of this package there.
     """
+    import pyarrow as pa
+
+    def matrix(col, width):
+        """A list<double> column as an (n, width) array; NULL lists become zeros."""
+        out = np.zeros((len(col), width))
+        if len(col) == 0:
+            return out
+        valid = ~np.asarray(col.is_null().to_numpy(zero_copy_only=False), dtype=bool)
+        if valid.any():
+            vals = col.filter(pa.array(valid)).flatten().to_numpy(zero_copy_only=False)
+            out[valid] = np.asarray(vals, dtype=float).reshape(-1, width)
+        return out
+
+    def lists(mat):
+        """An (n, width) array as a list<double> Arrow column."""
+        n, width = mat.shape
+        offsets = pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32))
+        return pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(mat).reshape(-1)))
 
     def reduce_by_id(ids, stats):
         order = np.argsort(ids, kind="stable")
@@ -152,7 +169,7 @@ def _id_reducer():
         starts = np.r_[0, np.flatnonzero(np.diff(ids)) + 1]
         return ids[starts], np.add.reduceat(stats, starts, axis=0)
 
-    return reduce_by_id
+    return pa, matrix, lists, reduce_by_id
 
 
 def _partial_equations(dim: int, flush_ids: int = 100_000):
@@ -163,32 +180,35 @@ def _partial_equations(dim: int, flush_ids: int = 100_000):
     stays bounded and a hot id yields at most a few partial rows per task.
     """
     m = dim + 1
-    _reduce_by_id = _id_reducer()
+    pa, matrix, lists, reduce_by_id = _arrow_helpers()
+
+    def emit(ids, stats):
+        return pa.RecordBatch.from_arrays([pa.array(ids, type=pa.int64()), lists(stats)], ["id", "stats"])
 
     def run(batches):
         held_ids, held = [], []
         count = 0
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            ids = pdf["id"].to_numpy()
-            x = np.ones((len(pdf), m))
-            x[:, :dim] = np.stack([f if f is not None else np.zeros(dim) for f in pdf["_of"].to_numpy()])
-            y = pdf["_y"].to_numpy(dtype=float)
-            stats = np.concatenate([(x[:, :, None] * x[:, None, :]).reshape(len(pdf), m * m), x * y[:, None]], 1)
-            bid, bstats = _reduce_by_id(ids, stats)
+            ids = batch.column("id").to_numpy(zero_copy_only=False)
+            x = np.ones((batch.num_rows, m))
+            x[:, :dim] = matrix(batch.column("_of"), dim)
+            y = np.asarray(batch.column("_y").to_numpy(zero_copy_only=False), dtype=float)
+            stats = np.concatenate([(x[:, :, None] * x[:, None, :]).reshape(len(x), m * m), x * y[:, None]], 1)
+            bid, bstats = reduce_by_id(ids, stats)
             held_ids.append(bid)
             held.append(bstats)
             count += len(bid)
             if count >= flush_ids:
-                rid, rstats = _reduce_by_id(np.concatenate(held_ids), np.vstack(held))
+                rid, rstats = reduce_by_id(np.concatenate(held_ids), np.vstack(held))
                 held_ids, held, count = [rid], [rstats], len(rid)
                 if count >= flush_ids:
-                    yield pd.DataFrame({"id": rid, "stats": list(rstats)})
+                    yield emit(rid, rstats)
                     held_ids, held, count = [], [], 0
         if held_ids:
-            rid, rstats = _reduce_by_id(np.concatenate(held_ids), np.vstack(held))
-            yield pd.DataFrame({"id": rid, "stats": list(rstats)})
+            rid, rstats = reduce_by_id(np.concatenate(held_ids), np.vstack(held))
+            yield emit(rid, rstats)
 
     return run
 
@@ -196,18 +216,19 @@ def _partial_equations(dim: int, flush_ids: int = 100_000):
 def _combine_and_solve(reg: float, dim: int):
     """Sum the partials of each id (all in this task after the shuffle) and solve its ridge system."""
     m = dim + 1
+    width = m * m + m
     penalty = np.diag(np.r_[np.ones(dim), 0.0])
-    _reduce_by_id = _id_reducer()
+    pa, matrix, lists, reduce_by_id = _arrow_helpers()
 
     def run(batches):
         ids, stats = [], []
-        for pdf in batches:
-            if not pdf.empty:
-                ids.append(pdf["id"].to_numpy())
-                stats.append(np.stack(pdf["stats"].to_numpy()))
+        for batch in batches:
+            if batch.num_rows:
+                ids.append(batch.column("id").to_numpy(zero_copy_only=False))
+                stats.append(matrix(batch.column("stats"), width))
         if not ids:
             return
-        rid, rstats = _reduce_by_id(np.concatenate(ids), np.vstack(stats))
+        rid, rstats = reduce_by_id(np.concatenate(ids), np.vstack(stats))
         for lo in range(0, len(rid), 10_000):
             chunk = rstats[lo : lo + 10_000]
             a = chunk[:, : m * m].reshape(-1, m, m)
@@ -215,7 +236,10 @@ def _combine_and_solve(reg: float, dim: int):
             n = a[:, dim, dim]
             a = a + reg * n[:, None, None] * penalty[None, :, :]
             sol = np.linalg.solve(a, rhs[..., None])[..., 0]
-            yield pd.DataFrame({"id": rid[lo : lo + 10_000], "bias": sol[:, dim], "factors": list(sol[:, :dim])})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rid[lo : lo + 10_000], type=pa.int64()), pa.array(sol[:, dim]), lists(sol[:, :dim])],
+                ["id", "bias", "factors"],
+            )
 
     return run
 
@@ -226,7 +250,7 @@ def solve_side(rows: DataFrame, side_key: str, other: DataFrame, other_key: str,
 
     Rows are joined to the other side's parameters, partial normal equations
     are formed per task, shuffled by id (a few rows per id and task), summed
-    and solved.
+    and solved.  Both Python steps exchange Arrow batches directly.
     """
     o = other.select(F.col("id").alias(other_key), F.col("bias").alias("_ob"), F.col("factors").alias("_of"))
     joined = rows.join(o, other_key, "left").select(
@@ -234,8 +258,8 @@ def solve_side(rows: DataFrame, side_key: str, other: DataFrame, other_key: str,
         "_of",
         (F.col("rating") - F.lit(b0) - F.coalesce(F.col("_ob"), F.lit(0.0))).alias("_y"),
     )
-    partials = joined.mapInPandas(_partial_equations(dim), PARTIAL_SCHEMA)
-    return partials.repartition("id").mapInPandas(_combine_and_solve(reg, dim), FACTOR_SCHEMA)
+    partials = joined.mapInArrow(_partial_equations(dim), PARTIAL_SCHEMA)
+    return partials.repartition("id").mapInArrow(_combine_and_solve(reg, dim), FACTOR_SCHEMA)
 
 
 def _resume_point(spark, checkpoint_dir: str) -> tuple[int, float]:
@@ -277,6 +301,9 @@ def train(
     rows = rows.select(F.col(user_col), F.col(item_col), F.col("rating").cast("double")).where(
         F.col("rating").isNotNull()
     )
+    # Every sweep reads the rows twice: keep them cached, spread evenly over the
+    # shuffle partitions by a hash of the whole pair (no key concentrates them).
+    rows = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), user_col, item_col).persist()
     start, elapsed0 = _resume_point(spark, checkpoint_dir)
     if start == 0:
         b0 = rows.agg(F.avg("rating")).first()[0] or 0.0
