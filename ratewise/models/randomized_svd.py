@@ -1,0 +1,222 @@
+"""Randomized subspace iteration for the centered rating matrix when items are too many to collect.
+
+With A = R - m 1' (each user's row minus its mean over all n items, gaps 0)
+and l = k + oversampling columns, the iteration (Halko, Martinsson and Tropp
+2011, algorithm 4.4) is
+
+    Y = A Omega, Q = orth(Y)
+    repeat q times:  Z = orth(A' Q),  Q = orth(A Z)
+    Z = A' Q,  singular values of A ~ sqrt(eig(Z' Z))
+
+Every tall matrix is a table keyed by user or item with an array of l values.
+A product with A is a join of the sparse cells with that table followed by
+per-key vector sums; the centering terms are l-vectors.  Orthonormalisation
+is Cholesky QR, applied twice for stability: the Gram matrix Y'Y (l x l) is
+summed from per-task partials, and the rows are multiplied by the inverse
+Cholesky factor.  Only l x l matrices and l-vectors reach the driver.  Python
+runs only in Arrow-batched steps that form per-task partial sums.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ratewise.functions.hashing import key, unit_uniform
+
+
+def _arrow_tools():
+    """Arrow <-> NumPy helpers built inside task factories (self-contained closures)."""
+    import pyarrow as pa
+
+    def matrix(col, width):
+        out = np.zeros((len(col), width))
+        if len(col):
+            valid = ~np.asarray(col.is_null().to_numpy(zero_copy_only=False), dtype=bool)
+            if valid.any():
+                vals = col.filter(pa.array(valid)).flatten().to_numpy(zero_copy_only=False)
+                out[valid] = np.asarray(vals, dtype=float).reshape(-1, width)
+        return out
+
+    def lists(mat):
+        n, width = mat.shape
+        offsets = pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32))
+        return pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(mat).reshape(-1)))
+
+    def reduce_by_key(keys, rows):
+        order = np.argsort(keys, kind="stable")
+        keys, rows = keys[order], rows[order]
+        starts = np.r_[0, np.flatnonzero(np.diff(keys)) + 1]
+        return keys[starts], np.add.reduceat(rows, starts, axis=0)
+
+    return pa, matrix, lists, reduce_by_key
+
+
+def _scaled_sums(width: int):
+    """Per task: sum of value * vec per key (input columns key, value, vec)."""
+    pa, matrix, lists, reduce_by_key = _arrow_tools()
+
+    def run(batches):
+        keys, rows = [], []
+        for b in batches:
+            if b.num_rows:
+                k = b.column("key").to_numpy(zero_copy_only=False)
+                v = np.asarray(b.column("value").to_numpy(zero_copy_only=False), dtype=float)
+                keys.append(k)
+                rows.append(matrix(b.column("vec"), width) * v[:, None])
+        if keys:
+            k, s = reduce_by_key(np.concatenate(keys), np.vstack(rows))
+            yield pa.RecordBatch.from_arrays([pa.array(k, type=pa.int64()), lists(s)], ["key", "vec"])
+
+    return run
+
+
+def _gram_partial(width: int):
+    """Per task: the partial Gram matrix sum of vec vec' and the column sums."""
+    pa, matrix, lists, _ = _arrow_tools()
+
+    def run(batches):
+        gram = np.zeros((width, width))
+        total = np.zeros(width)
+        for b in batches:
+            if b.num_rows:
+                x = matrix(b.column("vec"), width)
+                gram += x.T @ x
+                total += x.sum(axis=0)
+        yield pa.RecordBatch.from_arrays([lists(np.r_[gram.reshape(-1), total][None, :])], ["g"])
+
+    return run
+
+
+def _right_transform(mat: np.ndarray):
+    """Per row: vec -> vec @ mat (mat is l x l, shipped with the closure)."""
+    width_in = mat.shape[0]
+    pa, matrix, lists, _ = _arrow_tools()
+
+    def run(batches):
+        for b in batches:
+            if b.num_rows:
+                x = matrix(b.column("vec"), width_in) @ mat
+                yield pa.RecordBatch.from_arrays([b.column("key"), lists(x)], ["key", "vec"])
+
+    return run
+
+
+VEC_SCHEMA = "key bigint, vec array<double>"
+
+
+def _gram(table: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Y'Y and the column sums of a tall table, from one small row per task."""
+    parts = table.select("vec").mapInArrow(_gram_partial(width), "g array<double>").collect()  # one row per task
+    acc = np.zeros(width * width + width)
+    for row in parts:
+        acc += np.asarray(row["g"])
+    return acc[: width * width].reshape(width, width), acc[width * width :]
+
+
+def _orthonormalize(table: DataFrame, width: int, rounds: int = 2) -> DataFrame:
+    """Cholesky QR (twice): rows times the inverse transposed Cholesky factor of the Gram matrix."""
+    spark = table.sparkSession
+    for _ in range(rounds):
+        gram, _ = _gram(table, width)
+        gram = (gram + gram.T) / 2 + np.eye(width) * 1e-12 * max(np.trace(gram), 1.0)
+        chol = np.linalg.cholesky(gram)
+        inv_t = np.linalg.inv(chol).T
+        table = _materialize(spark, table.mapInArrow(_right_transform(inv_t), VEC_SCHEMA))
+    return table
+
+
+def _materialize(spark, df: DataFrame) -> DataFrame:
+    """Cut the lineage of an iterate with a reliable checkpoint (survives executor loss)."""
+    from ratewise.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
+
+
+def _product(cells: DataFrame, side: DataFrame, join_col: str, out_col: str, width: int) -> DataFrame:
+    """sum over cells of value * side[join key], grouped by ``out_col``: a sparse matrix product."""
+    joined = cells.join(side.withColumnRenamed("key", join_col), join_col).select(
+        F.col(out_col).alias("key"), F.col("_value").alias("value"), "vec"
+    )
+    partial = joined.mapInArrow(_scaled_sums(width), VEC_SCHEMA)
+    return partial.repartition("key").select("key", F.lit(1.0).alias("value"), "vec").mapInArrow(
+        _scaled_sums(width), VEC_SCHEMA
+    )
+
+
+def _shift(table: DataFrame, means: DataFrame | None, vector: np.ndarray, width: int) -> DataFrame:
+    """Subtract a per-key multiple (``means``) or a constant of one l-vector from every row."""
+    spark = table.sparkSession
+    vec = spark.createDataFrame([(0, [float(x) for x in vector])], "one int, _c array<double>")
+    t = table.crossJoin(F.broadcast(vec))
+    if means is None:
+        out = F.zip_with("vec", "_c", lambda a, b: a - b)
+    else:
+        t = t.join(means, "key", "left")
+        out = F.zip_with("vec", "_c", lambda a, b: a - F.coalesce(F.col("_m"), F.lit(0.0)) * b)
+    return t.select("key", out.alias("vec"))
+
+
+def randomized_spectrum(
+    cells: DataFrame,
+    k: int = 50,
+    user_col: str = "user_id",
+    item_col: str = "item_id",
+    value_col: str = "value",
+    oversample: int | None = None,
+    power_iters: int = 6,
+    seed: int = 13575,
+) -> DataFrame:
+    """Top-k singular values of the centered, zero-filled matrix of ``cells`` (component, sigma)."""
+    spark = cells.sparkSession
+    c = cells.select(
+        F.col(user_col).alias("_u"), F.col(item_col).alias("_i"), F.col(value_col).cast("double").alias("_value")
+    ).persist()
+    n_items = c.select("_i").distinct().count()
+    width = min(k + (oversample if oversample is not None else max(k, 20)), n_items)
+    means = c.groupBy("_u").agg((F.sum("_value") / F.lit(float(n_items))).alias("_m")).withColumnRenamed("_u", "key")
+    means = _materialize(spark, means)
+
+    def times_a(item_table):
+        """A X for X keyed by item: R X minus each user's mean times the column sums of X."""
+        _, colsum = _gram(item_table, width)
+        prod = _product(c, item_table, "_i", "_u", width)
+        users = means.select("key").join(prod, "key", "left").select(
+            "key", F.coalesce("vec", F.array_repeat(F.lit(0.0), width)).alias("vec")
+        )
+        return _shift(users, means, colsum, width)
+
+    def times_at(user_table):
+        """A' Q for Q keyed by user: R' Q minus the mean-weighted column sum of Q."""
+        weighted = user_table.join(means, "key").select(
+            "key", F.transform("vec", lambda x: x * F.col("_m")).alias("vec")
+        )
+        _, shift = _gram(weighted, width)
+        prod = _product(c, user_table, "_u", "_i", width)
+        return _shift(prod, None, shift, width)
+
+    items = c.select(F.col("_i").alias("key")).distinct()
+    omega = items.select(
+        "key",
+        F.array(*[
+            F.sqrt(F.lit(-2.0) * F.log(unit_uniform(key(f"{seed}:omega:", F.col("key"), f":{j}:a"))))
+            * F.cos(F.lit(2 * np.pi) * unit_uniform(key(f"{seed}:omega:", F.col("key"), f":{j}:b")))
+            for j in range(width)
+        ]).alias("vec"),
+    )
+    q = _orthonormalize(_materialize(spark, times_a(omega)), width)
+    for _ in range(power_iters):
+        z = _orthonormalize(_materialize(spark, times_at(q)), width)
+        q = _orthonormalize(_materialize(spark, times_a(z)), width)
+    z = _materialize(spark, times_at(q))
+    gram, _ = _gram(z, width)
+    lam = np.sort(np.linalg.eigvalsh((gram + gram.T) / 2))[::-1]
+    lam = lam[lam > lam[0] * 1e-10] if len(lam) and lam[0] > 0 else lam[:0]
+    sig = np.sqrt(lam[: min(k, len(lam))])
+    return spark.createDataFrame(
+        [(i + 1, float(s)) for i, s in enumerate(sig)],
+        T.StructType([T.StructField("component", T.IntegerType()), T.StructField("sigma", T.DoubleType())]),
+    )

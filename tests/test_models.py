@@ -59,6 +59,26 @@ def test_svd_recommendations_exclude_history(spark):
     assert [m for _, m in sorted(got[7])] == [50, 10]
 
 
+def test_randomized_spectrum_matches_exact(spark):
+    from ratewise.models.randomized_svd import randomized_spectrum
+
+    rng = np.random.default_rng(5)
+    # 80 users x 40 items, half observed, a decaying spectrum plus noise.
+    dense = rng.normal(size=(80, 6)) @ np.diag([9, 6, 4, 3, 2, 1.5]) @ rng.normal(size=(6, 40))
+    dense += rng.normal(0, 0.2, dense.shape)
+    mask = rng.random(dense.shape) < 0.5
+    u, i = np.nonzero(mask)
+    cells = spark.createDataFrame([(int(a), int(b), float(dense[a, b])) for a, b in zip(u, i)],
+                                  "user_id bigint, item_id bigint, value double")
+    full = np.zeros(dense.shape)
+    full[mask] = dense[mask]
+    used = np.unique(u)
+    a = full[used][:, np.unique(i)]
+    exact = np.linalg.svd(a - a.mean(axis=1, keepdims=True), compute_uv=False)[:5]
+    got = [r.sigma for r in randomized_spectrum(cells, 5, oversample=10, power_iters=3).orderBy("component").collect()]
+    assert np.allclose(got, exact, rtol=1e-3)
+
+
 def _fixed_mf(spark):
     users = spark.createDataFrame([(1, 0.5, [1.0, 0.5]), (2, -0.5, [-1.0, 2.0])], mf.FACTOR_SCHEMA)
     items = spark.createDataFrame([(10, 0.25, [2.0, 1.0]), (20, -0.25, [0.5, -1.0])], mf.FACTOR_SCHEMA)
