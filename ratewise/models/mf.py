@@ -262,12 +262,22 @@ def solve_side(rows: DataFrame, side_key: str, other: DataFrame, other_key: str,
     return partials.repartition("id").mapInArrow(_combine_and_solve(reg, dim), FACTOR_SCHEMA)
 
 
-def _resume_point(spark, checkpoint_dir: str) -> tuple[int, float]:
-    """Last completed sweep and its elapsed seconds, or (0, 0.0) for a fresh folder."""
-    if not path_exists(spark, f"{checkpoint_dir}/progress"):
-        return 0, 0.0
-    done = spark.read.parquet(f"{checkpoint_dir}/progress").agg(F.max("sweep"), F.max("elapsed_s")).first()
-    return (int(done[0]), float(done[1])) if done[0] is not None else (0, 0.0)
+def _sweep_done(spark, checkpoint_dir: str, sweep: int, with_metrics: bool) -> bool:
+    """A sweep is complete once its item table (written last) and its metrics row exist."""
+    done = path_exists(spark, f"{checkpoint_dir}/sweep={sweep:05d}/items/_SUCCESS")
+    if done and with_metrics:
+        done = path_exists(spark, f"{checkpoint_dir}/metrics/sweep={sweep:05d}/_SUCCESS")
+    return done
+
+
+def _resume_point(spark, checkpoint_dir: str, sweeps: int, with_metrics: bool) -> int:
+    """Last completed sweep in the folder (0 for a fresh one); file-system checks only."""
+    if not path_exists(spark, f"{checkpoint_dir}/global/_SUCCESS"):
+        return 0
+    for sweep in range(sweeps, 0, -1):
+        if _sweep_done(spark, checkpoint_dir, sweep, with_metrics):
+            return sweep
+    return 0
 
 
 def load_sweep(spark, checkpoint_dir: str, sweep: int, dim: int) -> MfModel:
@@ -291,11 +301,11 @@ def train(
     """Fit by alternating ridge sweeps, checkpointing the factor tables after each sweep.
 
     ``rows`` are (user, item, rating) training rows; NULL ratings are ignored.
-    Sweep e writes ``checkpoint_dir/sweep=e/{users,items}``; a restart with
-    the same folder resumes after the last completed sweep, which is recorded
-    in ``checkpoint_dir/progress`` only once its tables are written.
-    ``on_sweep(e, model, seconds)`` may return a one-row DataFrame that is
-    written to ``checkpoint_dir/metrics/sweep=e`` before the sweep counts as done.
+    Sweep e writes ``checkpoint_dir/sweep=e/users`` then ``.../items``; a
+    restart with the same folder resumes after the last sweep whose tables
+    are complete.  ``on_sweep(e, model, seconds)`` may return a one-row
+    DataFrame with an ``elapsed_s`` column; it is written to
+    ``checkpoint_dir/metrics/sweep=e`` and the sweep counts as done only then.
     """
     spark = rows.sparkSession
     rows = rows.select(F.col(user_col), F.col(item_col), F.col("rating").cast("double")).where(
@@ -304,12 +314,13 @@ def train(
     # Every sweep reads the rows twice: keep them cached, spread evenly over the
     # shuffle partitions by a hash of the whole pair (no key concentrates them).
     rows = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), user_col, item_col).persist()
-    start, elapsed0 = _resume_point(spark, checkpoint_dir)
+    with_metrics = on_sweep is not None
+    start = _resume_point(spark, checkpoint_dir, sweeps, with_metrics)
+    elapsed0 = 0.0
+    if start > 0 and with_metrics:
+        elapsed0 = float(spark.read.parquet(f"{checkpoint_dir}/metrics/sweep={start:05d}").first()["elapsed_s"])
     if start == 0:
         b0 = rows.agg(F.avg("rating")).first()[0] or 0.0
-        spark.createDataFrame([(float(b0),)], "global_bias double").write.mode("overwrite").parquet(
-            f"{checkpoint_dir}/global"
-        )
         ids = rows.select(F.lit("user").alias("axis"), F.col(user_col).alias("id")).distinct().unionByName(
             rows.select(F.lit("movie").alias("axis"), F.col(item_col).alias("id")).distinct()
         )
@@ -318,6 +329,9 @@ def train(
         init.where("axis = 'movie'").drop("axis").write.mode("overwrite").parquet(
             f"{checkpoint_dir}/sweep=00000/items"
         )
+        spark.createDataFrame([(float(b0),)], "global_bias double").write.mode("overwrite").parquet(
+            f"{checkpoint_dir}/global"
+        )
     model = load_sweep(spark, checkpoint_dir, start, dim)
     b0 = model.global_bias
     began = time.time() - elapsed0
@@ -333,7 +347,4 @@ def train(
         extra = on_sweep(sweep, model, elapsed) if on_sweep else None
         if extra is not None:
             extra.write.mode("overwrite").parquet(f"{checkpoint_dir}/metrics/sweep={sweep:05d}")
-        spark.createDataFrame([(sweep, elapsed)], "sweep int, elapsed_s double").write.mode("append").parquet(
-            f"{checkpoint_dir}/progress"
-        )
     return model

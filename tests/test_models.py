@@ -140,7 +140,7 @@ def test_mf_resumes_from_checkpoint(spark, out_dir):
     b = {r.id: r.bias for r in straight.users.collect()}
     assert first is not None and a.keys() == b.keys()
     assert all(a[k] == pytest.approx(b[k], abs=1e-9) for k in a)
-    assert spark.read.parquet(f"{out_dir}/ck/progress").count() == 3
+    assert spark.read.parquet(f"{out_dir}/ck/sweep=00003/users").count() == len(a)
 
 
 def test_mf_init_is_seeded_and_truncated(spark):
