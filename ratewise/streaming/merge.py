@@ -40,7 +40,7 @@ def merge_day(spark: SparkSession, actions: DataFrame, day, out: str, previous_d
     distinct (uid, job_no, event_id) triples, rows of kind 'pair' the merged
     snapshot.  The folder's success marker is the commit.
     """
-    batch = actions.where((F.to_date("received_at") == F.lit(day)) & F.col("job_no").isNotNull())
+    batch = actions.where((F.col("day") == F.lit(day)) & F.col("job_no").isNotNull())
     triples = batch.select("uid", "job_no", "event_id").distinct()
     if previous_day is not None:
         state = spark.read.parquet(f"{out}/state")
@@ -83,10 +83,19 @@ def snapshot(spark: SparkSession, out: str, day) -> DataFrame:
     )
 
 
+def arrivals_by_day(spark: SparkSession, actions: DataFrame, out: str) -> DataFrame:
+    """The rows laid out in one folder per received day (written once), so a day's batch is one folder."""
+    path = f"{out}/arrivals"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        actions.withColumn("day", F.to_date("received_at")).write.mode("overwrite").partitionBy("day").parquet(path)
+    return spark.read.parquet(path)
+
+
 def merge_daily_batches(spark: SparkSession, actions: DataFrame, out_dir: str) -> DataFrame:
     """Merge every received day not yet merged, in day order; return the current target."""
     out = out_dir.rstrip("/")
-    days = sorted(r[0] for r in actions.select(F.to_date("received_at").alias("d")).distinct().collect())
+    actions = arrivals_by_day(spark, actions, out)
+    days = sorted(r[0] for r in actions.select("day").distinct().collect())  # one row per day
     previous = None
     for day in days:
         if not path_exists(spark, f"{_state_path(out, day)}/_SUCCESS"):
