@@ -188,3 +188,14 @@ def test_fm_table_scoring_matches_mllib(spark):
     sizes = fm.block_sizes(vocab)
     assert sum(sizes.values()) == vocab.count() == 5 + 2 + 8
     assert all(len(r.active) == 3 for r in encoded.collect())
+
+
+def test_validation_curve_resumes(spark, small_tables, out_dir):
+    from ratewise.plans import mf_jobs
+
+    first = mf_jobs.mf_train_validate(spark, small_tables, out_dir, epochs=2, dim=3).toPandas()
+    resumed = mf_jobs.mf_train_validate(spark, small_tables, out_dir, epochs=3, dim=3).toPandas()
+    assert list(first.epoch) == [1, 2] and list(resumed.epoch) == [1, 2, 3]
+    assert np.allclose(resumed.train_rmse[:2], first.train_rmse)
+    assert (resumed.elapsed_s.diff().dropna() > 0).all()
+    assert resumed.train_rmse.iloc[-1] <= resumed.train_rmse.iloc[0] + 1e-9
