@@ -2,9 +2,9 @@
 
 The matrix is never densified.  With R the sparse cells (users x n items, gaps
 are 0) and H = I - 11'/n, the centered matrix is A = R H and its item Gram
-matrix is A'A = H (R'R) H.  R'R is summed on Spark by a self-join of each
-user's cells; it is n x n whatever the number of users, and n is checked
-against ``max_items`` before anything is collected.  Its top eigenvectors V
+matrix is A'A = H (R'R) H.  R'R is summed on Spark from dense blocks of each
+task's users (one matrix product per block); it is n x n whatever the number
+of users, and n is checked against ``max_items`` before anything is collected.  Its top eigenvectors V
 give the singular values (sigma = sqrt(lambda)) and the rank-k approximation
 A V V'.  Because every V column is orthogonal to 1, a user's projection is
 z_u = sum_i R_ui V_i over the user's cells only, and
@@ -65,12 +65,13 @@ class SvdModel:
     def recommend(self, seen: DataFrame, k: int = 10, users: DataFrame | None = None) -> DataFrame:
         """Top-k unseen model items per user: ``user, rank, item, score``.
 
-        ``seen`` holds (user, item) pairs to exclude.  They are first reduced to
-        model items and gathered into one set per user (at most n items), joined
-        to the user factors, and checked while scoring, so no users x items
-        anti-join is needed.  Ties go to the smaller item id.
+        ``seen`` holds (user, item) pairs to exclude.  They are reduced to model
+        items and gathered into one set per user (at most n items) next to the
+        user factors; each batch of users is then scored against all n items
+        with one matrix product and only its top k rows leave the task.  Ties
+        go to the smaller item id.
         """
-        from ratewise.operators.ranking import top_k_per_group
+        from ratewise.operators.scoring import collect_items, top_k_unseen
 
         u, i = self.user_col, self.item_col
         seen_sets = (
@@ -82,14 +83,8 @@ class SvdModel:
         uf = self.user_factors
         if users is not None:
             uf = uf.join(users.select(u).distinct(), u, "left_semi")
-        items = self.item_factors.withColumnRenamed("factors", "_item_factors")
-        scored = (
-            uf.join(seen_sets, u, "left")
-            .crossJoin(F.broadcast(items))
-            .where(~F.coalesce(F.array_contains(F.col("_seen"), F.col(i)), F.lit(False)))
-            .select(u, i, (F.col("bias") + V.dot(F.col("factors"), F.col("_item_factors"))).alias("score"))
-        )
-        return top_k_per_group(scored, u, k, [F.desc("score"), F.asc(i)]).select(u, "rank", i, "score")
+        rows = uf.join(seen_sets, u, "left").select(u, F.col("bias").alias("_b"), F.col("factors").alias("_f"), "_seen")
+        return top_k_unseen(rows, collect_items(self.item_factors, i, self.k), k, u, i)
 
     def score_pairs(self, pairs: DataFrame, score_col: str = "score") -> DataFrame:
         """Left-join predictions onto given pairs; NULL for an unknown user or item."""
@@ -102,23 +97,86 @@ class SvdModel:
         )
 
 
-def item_gram(cells: DataFrame, user_col: str, item_col: str, value_col: str, positions: DataFrame) -> DataFrame:
-    """Upper triangle of R'R as rows (i, j, g) over item positions.
+def _gram_block_sums(n: int, chunk_users: int = 4096):
+    """Per task: sum over its users of r_u r_u' (n x n), emitted as rows (i, row i).
+
+    The task holds every cell of its users (the input is partitioned by user)
+    and at most n cells per user; users are densified ``chunk_users`` at a
+    time, so memory stays at chunk_users x n doubles plus the n x n sum.
+    Self-contained so Python workers need no import of this package.
+    """
+    import pyarrow as pa
+
+    def run(batches):
+        users, pos, vals = [], [], []
+        for b in batches:
+            if b.num_rows:
+                users.append(b.column("_u").to_numpy(zero_copy_only=False))
+                pos.append(b.column("_pos").to_numpy(zero_copy_only=False))
+                vals.append(b.column("_v").to_numpy(zero_copy_only=False))
+        if not users:
+            return
+        u = np.concatenate(users)
+        p = np.concatenate(pos).astype(np.int64)
+        v = np.concatenate(vals).astype(float)
+        ids, inv = np.unique(u, return_inverse=True)
+        gram = np.zeros((n, n))
+        for lo in range(0, len(ids), chunk_users):
+            sel = (inv >= lo) & (inv < lo + chunk_users)
+            block = np.zeros((min(chunk_users, len(ids) - lo), n))
+            block[inv[sel] - lo, p[sel]] = v[sel]
+            gram += block.T @ block
+        rows = np.flatnonzero(np.abs(gram).sum(axis=1) > 0)
+        offsets = pa.array(np.arange(0, (len(rows) + 1) * n, n, dtype=np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(rows.astype(np.int64)), pa.ListArray.from_arrays(offsets, pa.array(gram[rows].reshape(-1)))],
+            ["i", "g"],
+        )
+
+    return run
+
 
-    Each user's cells are self-joined, so a user contributes at most n^2/2
-    products; partial aggregation sums them per (i, j) before the shuffle.
+def _row_sums(n: int):
+    """Sum the partial rows of each index i (all in this task after the shuffle)."""
+    import pyarrow as pa
+
+    def run(batches):
+        acc = {}
+        for b in batches:
+            if b.num_rows:
+                idx = b.column("i").to_numpy(zero_copy_only=False)
+                vals = np.asarray(b.column("g").flatten().to_numpy(zero_copy_only=False), dtype=float).reshape(-1, n)
+                for i, row in zip(idx, vals):
+                    acc[i] = acc[i] + row if i in acc else row.copy()
+        if acc:
+            keys = np.array(sorted(acc), dtype=np.int64)
+            mat = np.vstack([acc[k] for k in keys])
+            offsets = pa.array(np.arange(0, (len(keys) + 1) * n, n, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys), pa.ListArray.from_arrays(offsets, pa.array(mat.reshape(-1)))], ["i", "g"]
+            )
+
+    return run
+
+
+def item_gram(cells: DataFrame, user_col: str, item_col: str, value_col: str, positions: DataFrame,
+              n: int) -> np.ndarray:
+    """R'R over item positions (n x n, n checked by the caller).
+
+    Cells are shuffled by user; each task adds up dense blocks of its users'
+    rows with one matrix product per block, and the per-task partial rows are
+    summed per row index after a second, small shuffle.  Only the final n
+    rows reach the driver.
     """
     c = cells.join(F.broadcast(positions), item_col).select(
         F.col(user_col).alias("_u"), F.col("_pos"), F.col(value_col).alias("_v")
     )
-    a = c.select("_u", F.col("_pos").alias("i"), F.col("_v").alias("vi"))
-    b = c.select("_u", F.col("_pos").alias("j"), F.col("_v").alias("vj"))
-    return (
-        a.join(b, "_u")
-        .where(F.col("i") <= F.col("j"))
-        .groupBy("i", "j")
-        .agg(F.sum(F.col("vi") * F.col("vj")).alias("g"))
-    )
+    partial = c.repartition("_u").mapInArrow(_gram_block_sums(n), "i bigint, g array<double>")
+    summed = partial.repartition("i").mapInArrow(_row_sums(n), "i bigint, g array<double>")
+    gram = np.zeros((n, n))
+    for row in summed.collect():  # n rows of n values, bounded by max_items
+        gram[row["i"]] = row["g"]
+    return (gram + gram.T) / 2.0
 
 
 def top_eigen(gram: np.ndarray, k: int, rel_tol: float = 1e-10) -> tuple[np.ndarray, np.ndarray]:
@@ -169,10 +227,7 @@ def fit_centered_svd(
     pos_schema = T.StructType([T.StructField(item_col, T.LongType()), T.StructField("_pos", T.IntegerType())])
     positions = spark.createDataFrame([(int(i), p) for p, i in enumerate(item_ids)], pos_schema)
 
-    gram = np.zeros((n, n))
-    for i, j, g in item_gram(cells, user_col, item_col, "_value", positions).collect():
-        gram[i, j] = g
-        gram[j, i] = g
+    gram = item_gram(cells, user_col, item_col, "_value", positions, n)
     lam, vec = top_eigen(gram, k)
     kk = len(lam)
 

@@ -199,3 +199,19 @@ def test_validation_curve_resumes(spark, small_tables, out_dir):
     assert np.allclose(resumed.train_rmse[:2], first.train_rmse)
     assert (resumed.elapsed_s.diff().dropna() > 0).all()
     assert resumed.train_rmse.iloc[-1] <= resumed.train_rmse.iloc[0] + 1e-9
+
+
+def test_mf_recommendations_match_predictions(spark, out_dir):
+    from ratewise.plans.mf_jobs import recommend_unseen
+
+    data = _planted(spark, seed=9).select("user_id", "movie_id", "rating")
+    model = mf.train(data, f"{out_dir}/ck", dim=3, reg=0.05, sweeps=2)
+    recs = recommend_unseen(model, data, k=5).persist()
+    rated = {(r.user_id, r.movie_id) for r in data.collect()}
+    got = recs.toPandas()
+    assert not any((u, m) in rated for u, m in zip(got.user_id, got.movie_id))
+    check = mf.predict(recs.select("user_id", "movie_id", F.col("score").alias("_s")), model, "user_id", "movie_id")
+    assert check.where(F.abs(F.col("pred") - F.col("_s")) > 1e-9).count() == 0
+    for _, g in got.groupby("user_id"):
+        g = g.sort_values("rank")
+        assert list(g["rank"]) == list(range(1, len(g) + 1)) and (np.diff(g.score.to_numpy()) <= 1e-12).all()
