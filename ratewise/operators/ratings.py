@@ -155,3 +155,18 @@ def validate(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def top_raters(ratings: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` users with most rows (every row counts), ties by smaller id."""
     return top_by_count(ratings, "user_id", n)
+
+
+def matrix_preview(cells: DataFrame, rows: int = 5, cols: int = 5, user_col: str = "user_id",
+                   item_col: str = "movie_id", value_col: str = "rating") -> DataFrame:
+    """The top-left corner of the rating matrix: the first ``rows`` users by ``cols`` items by id.
+
+    Both axes are bounded top-n lists, so their product (rows x cols cells,
+    gaps filled with 0) is broadcast-sized whatever the table size.
+    """
+    users = cells.select(user_col).distinct().orderBy(user_col).limit(rows)
+    items = cells.select(item_col).distinct().orderBy(item_col).limit(cols)
+    corner = F.broadcast(users).crossJoin(F.broadcast(items))
+    return corner.join(cells.select(user_col, item_col, value_col), [user_col, item_col], "left").select(
+        user_col, item_col, F.coalesce(F.col(value_col), F.lit(0.0)).alias(value_col)
+    )

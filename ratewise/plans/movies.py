@@ -146,6 +146,16 @@ FROM cells c JOIN means m ON c.user_id = m.user_id
 
 MOVIE_CATALOG_CSV_ROUNDTRIP_SQL = "SELECT movie_id, title, genres FROM movies"
 
+MATRIX_PREVIEW_SQL = """
+WITH cells AS (SELECT user_id, movie_id, arg_max(rating, (rated_at, rating)) AS rating
+               FROM movie_ratings WHERE rating IS NOT NULL GROUP BY user_id, movie_id),
+u AS (SELECT DISTINCT user_id FROM cells ORDER BY user_id LIMIT 5),
+m AS (SELECT movie_id, row_number() OVER (ORDER BY movie_id) AS k FROM (SELECT DISTINCT movie_id FROM cells)
+      ORDER BY movie_id LIMIT 5)
+SELECT u.user_id, m.movie_id, coalesce(c.rating, 0) AS rating
+FROM u CROSS JOIN m LEFT JOIN cells c ON c.user_id = u.user_id AND c.movie_id = m.movie_id
+"""
+
 
 def rebase_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zero-based user and movie indexes, as the matrix-factorization loader expects."""
@@ -187,6 +197,12 @@ def dense_user_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.unionByName(items)
 
 
+def matrix_preview(spark: SparkSession, tables_dir: str, rows: int = 5, cols: int = 5) -> DataFrame:
+    """The first five users by five movies of the latest-rating matrix, gaps 0, for a quick look."""
+    cells = R.latest_cells(tables.movie_ratings(spark, tables_dir), with_count=False)
+    return R.matrix_preview(cells, rows, cols)
+
+
 def user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rater's rows with titles and genres, best rating first, repeats kept."""
     return R.user_history(tables.movie_ratings(spark, tables_dir), tables.movies(spark, tables_dir))
