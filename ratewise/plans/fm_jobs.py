@@ -34,6 +34,7 @@ FROM v WHERE name LIKE '%movieid%'
 
 
 def cohort(spark: SparkSession, tables_dir: str, n_users: int = 10) -> DataFrame:
+    """Genre-expanded rating rows of the ten most active raters."""
     return G.cohort_rows(tables.movie_ratings(spark, tables_dir), tables.movies(spark, tables_dir), n_users)
 
 

@@ -116,6 +116,7 @@ def lookup_job_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enriched_scored_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every action with its implicit score and the current title of its job (not written)."""
     posts = tables.job_posts(spark, tables_dir, "job_no", "job", "updated_at")
     return (
         J.attach_latest_title(action_scores(spark, tables_dir), posts)
