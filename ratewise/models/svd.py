@@ -86,6 +86,35 @@ class SvdModel:
         rows = uf.join(seen_sets, u, "left").select(u, F.col("bias").alias("_b"), F.col("factors").alias("_f"), "_seen")
         return top_k_unseen(rows, collect_items(self.item_factors, i, self.k), k, u, i)
 
+    def recommend_padded(self, seen: DataFrame, catalog: DataFrame, k: int = 10,
+                         users: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`recommend`, but a user with fewer than k scored candidates is padded.
+
+        Padding takes catalog items outside the model that the user has not
+        seen, in ascending id, with a NULL score after the scored items.  Only
+        users short of k are crossed with the unscored catalog.
+        """
+        from pyspark.sql import Window
+
+        u, i = self.user_col, self.item_col
+        scored = self.recommend(seen, k, users)
+        counts = scored.groupBy(u).agg(F.max("rank").alias("_have"))
+        uf = self.user_factors.select(u)
+        if users is not None:
+            uf = uf.join(users.select(u).distinct(), u, "left_semi")
+        short = uf.join(counts, u, "left").select(u, F.coalesce("_have", F.lit(0)).alias("_have")).where(
+            F.col("_have") < k
+        )
+        unscored = catalog.select(i).distinct().join(F.broadcast(self.item_factors.select(i)), i, "left_anti")
+        pads = (
+            short.crossJoin(unscored)
+            .join(seen.select(u, i), [u, i], "left_anti")
+            .withColumn("_n", F.row_number().over(Window.partitionBy(u).orderBy(i)))
+            .where(F.col("_n") <= F.lit(k) - F.col("_have"))
+            .select(u, (F.col("_have") + F.col("_n")).cast("int").alias("rank"), i, F.lit(None).cast("double").alias("score"))
+        )
+        return scored.unionByName(pads)
+
     def score_pairs(self, pairs: DataFrame, score_col: str = "score") -> DataFrame:
         """Left-join predictions onto given pairs; NULL for an unknown user or item."""
         items = self.item_factors.withColumnRenamed("factors", "_item_factors")

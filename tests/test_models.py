@@ -79,6 +79,16 @@ def test_randomized_spectrum_matches_exact(spark):
     assert np.allclose(got, exact, rtol=1e-3)
 
 
+def test_svd_recommendations_padded_with_unscored_items(spark):
+    cells = _cells(spark)
+    model = fit_centered_svd(cells, k=2, user_col="user_id", item_col="movie_id")
+    catalog = spark.createDataFrame([(m,) for m in (10, 20, 30, 40, 50, 60)], "movie_id bigint")
+    recs = model.recommend_padded(cells.select("user_id", "movie_id"), catalog, k=4).collect()
+    user1 = sorted((r["rank"], r.movie_id, r.score) for r in recs if r.user_id == 1)
+    assert [m for _, m, _ in user1] == [50, 30, 60]
+    assert user1[-1][2] is None and user1[0][2] is not None
+
+
 def _fixed_mf(spark):
     users = spark.createDataFrame([(1, 0.5, [1.0, 0.5]), (2, -0.5, [-1.0, 2.0])], mf.FACTOR_SCHEMA)
     items = spark.createDataFrame([(10, 0.25, [2.0, 1.0]), (20, -0.25, [0.5, -1.0])], mf.FACTOR_SCHEMA)
