@@ -311,9 +311,13 @@ def train(
     rows = rows.select(F.col(user_col), F.col(item_col), F.col("rating").cast("double")).where(
         F.col("rating").isNotNull()
     )
-    # Every sweep reads the rows twice: keep them cached, spread evenly over the
-    # shuffle partitions by a hash of the whole pair (no key concentrates them).
-    rows = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), user_col, item_col).persist()
+    # Every sweep reads the rows twice: keep them cached.  An input with fewer
+    # splits than the cluster has cores is first spread by a hash of the whole
+    # pair (no key concentrates them); a well-split input is cached as it is.
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores, user_col, item_col)
+    rows = rows.persist()
     with_metrics = on_sweep is not None
     start = _resume_point(spark, checkpoint_dir, sweeps, with_metrics)
     elapsed0 = 0.0

@@ -39,7 +39,8 @@ def top_k_per_group(
     )
 
 
-def global_rank(df: DataFrame, order: list[Column], num_buckets: int | None = None, rank_col: str = "_rank") -> DataFrame:
+def global_rank(df: DataFrame, order: list[Column], num_buckets: int | None = None,
+                rank_col: str = "_rank") -> DataFrame:
     """Add a 0-based position of every row under ``order`` without a one-task sort.
 
     Rows are range-partitioned on the order (Spark samples the boundaries) and
@@ -48,12 +49,10 @@ def global_rank(df: DataFrame, order: list[Column], num_buckets: int | None = No
     counts are one small row per partition.  ``order`` must be total up to
     identical rows, which may then swap positions harmlessly.
     """
-    spark = df.sparkSession
-    if num_buckets is None:
-        num_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    # Without an explicit count, AQE may merge adjacent ranges, which keeps the order.
+    ranged_input = df.repartitionByRange(num_buckets, *order) if num_buckets else df.repartitionByRange(*order)
     ranged = (
-        df.repartitionByRange(num_buckets, *order)
-        .sortWithinPartitions(*order)
+        ranged_input.sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_offset", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     ).persist()
