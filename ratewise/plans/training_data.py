@@ -45,6 +45,49 @@ FROM per WINDOW w AS (ORDER BY step ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
 """
 
 
+def _h_sql(text: str) -> str:
+    return f"CAST(('0x' || substr(md5({text}), 1, 15)) AS BIGINT)"
+
+
+def _text_sql(cols: list[str]) -> str:
+    return " || ':' || ".join(f"coalesce(CAST({c} AS VARCHAR), 'null')" for c in cols)
+
+
+SHUFFLE_SPLIT_SQL = f"""
+WITH k AS (SELECT *, {_h_sql("'13575:' || " + _text_sql(["user_id", "movie_id", "rating", "rated_at"]))} AS h
+           FROM movie_ratings),
+r AS (SELECT *, row_number() OVER (ORDER BY h, user_id NULLS FIRST, movie_id NULLS FIRST, rating NULLS FIRST,
+                                            rated_at NULLS FIRST) - 1 AS pos FROM k)
+SELECT user_id, movie_id, rating, rated_at,
+       CASE WHEN pos < floor(0.9 * (SELECT count(*) FROM movie_ratings)) THEN 'train' ELSE 'test' END AS split
+FROM r
+"""
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH x AS (SELECT r.user_id, r.movie_id, r.rating, r.rated_at, unnest(string_split(m.genres, '|')) AS genre
+           FROM movie_ratings r JOIN movies m ON r.movie_id = m.movie_id WHERE r.rating IS NOT NULL),
+cohort AS (SELECT user_id FROM x GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 10),
+rows AS (SELECT * FROM x WHERE user_id IN (SELECT user_id FROM cohort)),
+units AS (SELECT DISTINCT user_id, movie_id FROM rows),
+ranked AS (SELECT user_id, movie_id,
+                  row_number() OVER (ORDER BY {_h_sql("'13575:' || " + _text_sql(["user_id", "movie_id"]))},
+                                     user_id, movie_id) - 1 AS pos
+           FROM units)
+SELECT r.user_id, r.movie_id, r.rating, r.rated_at, r.genre,
+       CASE WHEN k.pos < ceil(0.2 * (SELECT count(*) FROM units)) THEN 'test' ELSE 'train' END AS split
+FROM rows r JOIN ranked k ON r.user_id = k.user_id AND r.movie_id = k.movie_id
+"""
+
+BOOTSTRAP_BATCHES_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (ORDER BY user_id NULLS FIRST, movie_id NULLS FIRST, rating NULLS FIRST,
+                                                  rated_at NULLS FIRST) - 1 AS pos FROM movie_ratings),
+draws AS (SELECT range // 1000 AS batch_id,
+                 {_h_sql("'13575:draw:' || CAST(range AS VARCHAR)")} % (SELECT count(*) FROM movie_ratings) AS pos
+          FROM range(100000))
+SELECT d.batch_id, r.user_id, r.movie_id, r.rating, r.rated_at FROM draws d JOIN r ON d.pos = r.pos
+"""
+
+
 def shuffle_split(spark: SparkSession, tables_dir: str, train_fraction: float = 0.9, seed: int = 13575) -> DataFrame:
     """Rating rows tagged by a seeded permutation: exactly floor(0.9 n) 'train', the rest 'test'."""
     return S.shuffle_split(tables.movie_ratings(spark, tables_dir), train_fraction, seed)
