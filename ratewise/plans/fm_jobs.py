@@ -33,6 +33,20 @@ FROM v WHERE name LIKE '%movieid%'
 """
 
 
+ONE_HOT_ROWS_SQL = """
+WITH v AS (""" + FEATURE_VOCABULARY_SQL + """),
+x AS (SELECT r.user_id, r.movie_id, r.rating, unnest(string_split(m.genres, '|')) AS genre
+      FROM movie_ratings r JOIN movies m ON r.movie_id = m.movie_id WHERE r.rating IS NOT NULL),
+cohort AS (SELECT user_id FROM x GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 10),
+rows AS (SELECT * FROM x WHERE user_id IN (SELECT user_id FROM cohort))
+SELECT r.user_id, r.movie_id, [vm.feature_idx, vg.feature_idx, vu.feature_idx] AS active, r.rating AS label
+FROM rows r
+JOIN v vm ON vm.name = 'movieid_' || r.movie_id
+JOIN v vg ON vg.name = 'genres_' || r.genre
+JOIN v vu ON vu.name = '_userid_' || r.user_id
+"""
+
+
 def cohort(spark: SparkSession, tables_dir: str, n_users: int = 10) -> DataFrame:
     """Genre-expanded rating rows of the ten most active raters."""
     return G.cohort_rows(tables.movie_ratings(spark, tables_dir), tables.movies(spark, tables_dir), n_users)
