@@ -225,3 +225,16 @@ def test_mf_recommendations_match_predictions(spark, out_dir):
     for _, g in got.groupby("user_id"):
         g = g.sort_values("rank")
         assert list(g["rank"]) == list(range(1, len(g) + 1)) and (np.diff(g.score.to_numpy()) <= 1e-12).all()
+
+
+def test_job_mf_recommendations_exclude_seen_jobs(spark, small_tables, out_dir):
+    from ratewise.plans import mf_jobs
+
+    recs = mf_jobs.job_mf_recommendations(spark, small_tables, out_dir, sweeps=2).toPandas()
+    actions = spark.read.parquet(f"{small_tables}/job_actions.parquet").select("uid", "job_no").toPandas()
+    seen = set(zip(actions.uid, actions.job_no))
+    assert len(recs) > 0 and recs.uid.max() > 2**32
+    assert not any((u, j) in seen for u, j in zip(recs.uid, recs.job_no))
+    for _, g in recs.groupby("uid"):
+        g = g.sort_values("rank")
+        assert list(g["rank"]) == list(range(1, len(g) + 1)) and (np.diff(g.score.to_numpy()) <= 1e-12).all()
