@@ -48,21 +48,20 @@ def merge_day(spark: SparkSession, actions: DataFrame, day, out: str, previous_d
             "uid", "job_no", "event_id"
         )
         triples = triples.join(seen, ["uid", "job_no", "event_id"], "left_anti")
-    new_counts = triples.groupBy("uid", "job_no").agg(F.count(F.lit(1)).alias("_new"))
-    latest = batch.groupBy("uid", "job_no").agg(F.max(F.struct("logged_at", "event_id", "action")).alias("_b"))
-    day_rows = latest.join(new_counts, ["uid", "job_no"], "full_outer")
+    # One aggregation merges the previous snapshot, the day's actions and one
+    # row per newly seen event: the latest action is the greatest ordering
+    # struct, the event count a sum.
+    order = F.struct("logged_at", "event_id", "action")
+    pieces = batch.select("uid", "job_no", order.alias("_l"), F.lit(0).cast("bigint").alias("_n")).unionByName(
+        triples.select("uid", "job_no", F.lit(None).cast(batch.select(order).schema[0].dataType).alias("_l"),
+                       F.lit(1).cast("bigint").alias("_n"))
+    )
     if previous_day is not None:
         prev = state.where((F.col("kind") == "pair") & (F.col("day") == F.lit(previous_day))).select(
-            "uid", "job_no", F.struct("logged_at", "event_id", "action").alias("_p"), F.col("n_events").alias("_n")
-        )
-        merged = prev.join(day_rows, ["uid", "job_no"], "full_outer").select(
-            "uid", "job_no",
-            F.when(F.col("_p").isNull(), F.col("_b")).when(F.col("_b").isNull(), F.col("_p"))
-            .otherwise(F.greatest("_p", "_b")).alias("_l"),
-            (F.coalesce("_n", F.lit(0)) + F.coalesce("_new", F.lit(0))).alias("n_events"),
+            "uid", "job_no", order.alias("_l"), F.col("n_events").alias("_n")
         )
-    else:
-        merged = day_rows.select("uid", "job_no", F.col("_b").alias("_l"), F.coalesce("_new", F.lit(0)).alias("n_events"))
+        pieces = prev.unionByName(pieces)
+    merged = pieces.groupBy("uid", "job_no").agg(F.max("_l").alias("_l"), F.sum("_n").alias("n_events"))
     pairs = merged.select(
         F.lit("pair").alias("kind"), "uid", "job_no", F.col("_l.event_id").alias("event_id"),
         F.col("_l.logged_at").alias("logged_at"), F.col("_l.action").alias("action"),
