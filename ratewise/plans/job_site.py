@@ -18,7 +18,7 @@ from ratewise.sources import tables
 from ratewise.sources.delimited import read_delimited, write_delimited
 from ratewise.sources.store import output_dir, write_table
 
-# Reference SQL (DuckDB, tables registered as views under their names) for the
+# Expected-result SQL (DuckDB, tables registered as views under their names) for the
 # queries whose result SQL states exactly.
 
 ACTION_SCORES_SQL = """

@@ -14,7 +14,7 @@ from ratewise.sources import tables
 from ratewise.sources.delimited import read_delimited, write_delimited
 from ratewise.sources.store import output_dir, write_table
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 
 REBASE_IDS_SQL = """
 SELECT user_id - 1 AS user_idx, movie_id - 1 AS movie_idx, CAST(rating AS DOUBLE) AS rating, rated_at
