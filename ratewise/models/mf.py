@@ -351,4 +351,5 @@ def train(
         extra = on_sweep(sweep, model, elapsed) if on_sweep else None
         if extra is not None:
             extra.write.mode("overwrite").parquet(f"{checkpoint_dir}/metrics/sweep={sweep:05d}")
+    rows.unpersist()  # the returned model reads only its checkpointed tables
     return model

@@ -213,6 +213,7 @@ def randomized_spectrum(
         q = _orthonormalize(_materialize(spark, times_a(z)), width)
     z = _materialize(spark, times_at(q))
     gram, _ = _gram(z, width)
+    c.unpersist()
     lam = np.sort(np.linalg.eigvalsh((gram + gram.T) / 2))[::-1]
     lam = lam[lam > lam[0] * 1e-10] if len(lam) and lam[0] > 0 else lam[:0]
     sig = np.sqrt(lam[: min(k, len(lam))])

@@ -17,7 +17,7 @@ the rank of the centered matrix.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -46,6 +46,13 @@ class SvdModel:
     n_items: int
     user_col: str
     item_col: str
+    cached: list = field(default_factory=list)
+
+    def release(self) -> None:
+        """Unpersist the cached inputs; only valid once nothing lazy still reads them."""
+        for frame in self.cached:
+            frame.unpersist()
+        self.cached = []
 
     def predict(self, users: DataFrame | None = None, score_col: str = "score") -> DataFrame:
         """Prediction for every (user, item) pair, optionally for a subset of users only.
@@ -280,7 +287,7 @@ def fit_centered_svd(
             V.sum_arrays(F.collect_list(V.scale(F.col("factors"), F.col("_value"))), kk).alias("factors"),
         )
     )
-    return SvdModel(user_factors, item_factors, spectrum, kk, n, user_col, item_col)
+    return SvdModel(user_factors, item_factors, spectrum, kk, n, user_col, item_col, [cells])
 
 
 def save_model(model: SvdModel, path: str) -> SvdModel:
@@ -290,6 +297,7 @@ def save_model(model: SvdModel, path: str) -> SvdModel:
     for name in ("user_factors", "item_factors", "spectrum"):
         getattr(model, name).write.mode("overwrite").parquet(f"{path}/{name}")
         parts[name] = spark.read.parquet(f"{path}/{name}")
+    model.release()  # the saved copy reads only the written tables
     return SvdModel(
         parts["user_factors"], parts["item_factors"], parts["spectrum"], model.k, model.n_items,
         model.user_col, model.item_col,

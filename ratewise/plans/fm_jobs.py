@@ -93,6 +93,7 @@ def fm_train(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n
     _training_mse(fm.FmModel(model.intercept, weights.where("feature_idx >= 0"), rank), encoded).write.mode(
         "overwrite"
     ).parquet(f"{out}/training_mse")
+    rows.unpersist()
     return weights
 
 

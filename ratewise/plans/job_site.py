@@ -198,6 +198,7 @@ def job_svd_model(actions: DataFrame, k: int = 50, n_top: int = 600) -> tuple[Sv
     pairs = kept.groupBy("uid", "job_no").agg(F.avg("score").alias("value")).persist()
     cells = pairs.where(F.col("value").isNotNull())
     model = fit_centered_svd(cells, k, "uid", "job_no", "value")
+    model.cached.append(pairs)
     return model, pairs.select("uid", "job_no")
 
 
@@ -217,10 +218,13 @@ def job_svd_recommendations(
     out = output_dir(spark, "job_svd_recommendations", out_dir)
     write_table(enriched_scored_log(spark, tables_dir), f"{out}/enriched_log")
     actions = tables.job_actions(spark, tables_dir, "event_id", "uid", "job_no", "action", "source")
-    model, seen = job_svd_model(actions, k, n_top)
-    model = save_model(model, f"{out}/model")
+    fitted, seen = job_svd_model(actions, k, n_top)
+    pairs = fitted.cached.pop()  # kept until the recommendations are written
+    model = save_model(fitted, f"{out}/model")
     recs = _titled(model.recommend(seen, n_recs), spark, tables_dir)
-    return write_table(recs, f"{out}/recommendations")
+    result = write_table(recs, f"{out}/recommendations")
+    pairs.unpersist()
+    return result
 
 
 def job_recs_for_requested_users(
@@ -236,7 +240,9 @@ def job_recs_for_requested_users(
     model, seen = job_svd_model(actions, k, n_top)
     users = J.requested_users(tables.apply_pairs(spark, tables_dir, "uid"))
     recs = _titled(model.recommend(seen, n_recs, users=users), spark, tables_dir)
-    return write_table(recs, f"{out}/recommendations")
+    result = write_table(recs, f"{out}/recommendations")
+    model.release()
+    return result
 
 
 SCORED_SUBMISSION_SCHEMA = T.StructType(
@@ -259,6 +265,7 @@ def svd_apply_pair_scores(
     scored = model.score_pairs(pairs).select("uid", "job_no", "score")
     path = f"{out}/submission"
     write_delimited(scored, path, "|", ["uid", "jobNo", "score"])
+    model.release()
     return read_delimited(spark, path, SCORED_SUBMISSION_SCHEMA, "|")
 
 

@@ -285,7 +285,8 @@ def movie_svd_model(ratings: DataFrame, k: int = 50, n_top: int | None = 600, ma
     else:
         cells, _ = top_movie_cells(ratings, n_top)
     cells = cells.persist()
-    return fit_centered_svd(cells, k, "user_id", "movie_id", "value", max_items=max_items), cells
+    model = fit_centered_svd(cells, k, "user_id", "movie_id", "value", max_items=max_items)
+    return model, cells
 
 
 def center_rows(spark: SparkSession, tables_dir: str, n_top: int = 600) -> DataFrame:
@@ -317,8 +318,13 @@ def large_item_svd(spark: SparkSession, tables_dir: str, k: int = 50, max_items:
     cells = R.mean_cells(tables.movie_ratings(spark, tables_dir)).persist()
     n_items = cells.select("movie_id").distinct().count()
     if n_items <= max_items:
-        return fit_centered_svd(cells, k, "user_id", "movie_id", "value", max_items=max_items).spectrum
-    return randomized_spectrum(cells, k, "user_id", "movie_id", "value", power_iters=power_iters)
+        model = fit_centered_svd(cells, k, "user_id", "movie_id", "value", max_items=max_items)
+        model.release()  # the spectrum is built from driver-side values
+        spectrum = model.spectrum
+    else:
+        spectrum = randomized_spectrum(cells, k, "user_id", "movie_id", "value", power_iters=power_iters)
+    cells.unpersist()
+    return spectrum
 
 
 def svd_predict(spark: SparkSession, tables_dir: str, k: int = 50, n_top: int = 600) -> DataFrame:
@@ -341,7 +347,9 @@ def movie_svd_recommendations(
     titled = recs.join(tables.movies(spark, tables_dir, "movie_id", "title"), "movie_id", "left").select(
         "user_id", "rank", "movie_id", "title", "score"
     )
-    return write_table(titled, f"{out}/recommendations")
+    result = write_table(titled, f"{out}/recommendations")
+    cells.unpersist()
+    return result
 
 
 def movie_catalog_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
