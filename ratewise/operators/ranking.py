@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,7 +56,7 @@ def global_rank(df: DataFrame, order: list[Column], num_buckets: int | None = No
         ranged_input.sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_offset", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-    ).persist()
+    ).persist(StorageLevel.DISK_ONLY)  # outlives this call (the result is lazy), so keep it off the heap
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     starts = sizes.select(
         "_part",
