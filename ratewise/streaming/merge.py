@@ -1,106 +1,84 @@
 """Merging daily arrival batches into a latest-action-per-pair table.
 
 The target holds, per (uid, job_no), the action with the greatest
-(logged_at, event_id) and the number of distinct event ids seen.  Batches are
-the rows received on one calendar day, merged in day order:
-
-* the day's distinct (uid, job_no, event_id) triples not seen on earlier days
-  are kept (an anti join, so re-delivered events never count twice);
-* the new snapshot is the previous one merged with the day's latest actions
-  (``greatest`` of the ordering structs, so a late, older event never
-  overwrites a newer one) plus the day's new event counts;
-* both are written in one job to ``state/day=<d>``, whose success marker
-  commits the day.
-
-A committed day is skipped, so re-running a merged batch changes nothing and
-a restart resumes at the first unmerged day.  The final state does
-not depend on batch order: both the latest action and the distinct count are
-order-free.
+(logged_at, event_id) and the number of distinct event ids seen.  A batch is
+the rows received on one calendar day.
+
+Every run compares the received days with those merged before, by row count and
+content, and merges all new or changed days in one job.  The latest action is a
+maximum and events are counted once by id, so the target depends neither on the
+order of days nor on merging one again: a backfilled day counts in full, a
+repeated day changes nothing.  Each run writes a new version of the target; the
+list of merged days is written last and commits it, so a run that stopped midway
+leaves the version before it in force.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.actions import action_score
-from ratewise.sources.store import path_exists
-
-TARGET_COLUMNS = ["uid", "job_no", "action", "score", "logged_at", "event_id", "n_events"]
-
-
-def _state_path(out: str, day) -> str:
-    return f"{out}/state/day={day}"
-
-
-def merge_day(spark: SparkSession, actions: DataFrame, day, out: str, previous_day) -> None:
-    """Merge the rows received on ``day`` into the state of ``previous_day``.
-
-    One job writes ``state/day=<day>``: rows of kind 'event' are the day's new
-    distinct (uid, job_no, event_id) triples, rows of kind 'pair' the merged
-    snapshot.  The folder's success marker is the commit.
-    """
-    batch = actions.where((F.col("day") == F.lit(day)) & F.col("job_no").isNotNull())
-    triples = batch.select("uid", "job_no", "event_id").distinct()
-    if previous_day is not None:
-        state = spark.read.parquet(f"{out}/state")
-        seen = state.where((F.col("kind") == "event") & (F.col("day") < F.lit(day))).select(
-            "uid", "job_no", "event_id"
-        )
-        triples = triples.join(seen, ["uid", "job_no", "event_id"], "left_anti")
-    # One aggregation merges the previous snapshot, the day's actions and one
-    # row per newly seen event: the latest action is the greatest ordering
-    # struct, the event count a sum.
-    order = F.struct("logged_at", "event_id", "action")
-    pieces = batch.select("uid", "job_no", order.alias("_l"), F.lit(0).cast("bigint").alias("_n")).unionByName(
-        triples.select("uid", "job_no", F.lit(None).cast(batch.select(order).schema[0].dataType).alias("_l"),
-                       F.lit(1).cast("bigint").alias("_n"))
-    )
-    if previous_day is not None:
-        prev = state.where((F.col("kind") == "pair") & (F.col("day") == F.lit(previous_day))).select(
-            "uid", "job_no", order.alias("_l"), F.col("n_events").alias("_n")
-        )
-        pieces = prev.unionByName(pieces)
-    merged = pieces.groupBy("uid", "job_no").agg(F.max("_l").alias("_l"), F.sum("_n").alias("n_events"))
-    pairs = merged.select(
-        F.lit("pair").alias("kind"), "uid", "job_no", F.col("_l.event_id").alias("event_id"),
-        F.col("_l.logged_at").alias("logged_at"), F.col("_l.action").alias("action"),
-        F.col("n_events").cast("bigint").alias("n_events"),
-    )
-    events = triples.select(
-        F.lit("event").alias("kind"), "uid", "job_no", "event_id", F.lit(None).cast("timestamp_ntz").alias("logged_at"),
-        F.lit(None).cast("string").alias("action"), F.lit(None).cast("bigint").alias("n_events"),
-    )
-    pairs.unionByName(events).write.mode("overwrite").parquet(_state_path(out, day))
+from ratewise.sources.store import path_exists, write_table
 
+TARGET_SCHEMA = (
+    "uid bigint, job_no bigint, action string, score double, logged_at timestamp_ntz, event_id bigint, n_events bigint"
+)
+PAIR = ["uid", "job_no"]
 
-def snapshot(spark: SparkSession, out: str, day) -> DataFrame:
-    """The target table as of the merge of ``day``."""
-    state = spark.read.parquet(_state_path(out, day))
-    return state.where(F.col("kind") == "pair").select(
-        "uid", "job_no", "action", action_score(F.col("action")).alias("score"), "logged_at", "event_id", "n_events"
-    )
 
+def last_version(spark: SparkSession, out: str) -> int:
+    """The newest committed version, 0 before the first."""
+    return next(n for n in count() if not path_exists(spark, f"{out}/days/version={n + 1}/_SUCCESS"))
 
-def arrivals_by_day(spark: SparkSession, actions: DataFrame, out: str) -> DataFrame:
-    """The rows laid out in one folder per received day (written once), so a day's batch is one folder."""
-    path = f"{out}/arrivals"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        actions.withColumn("day", F.to_date("received_at")).write.mode("overwrite").partitionBy("day").parquet(path)
-    return spark.read.parquet(path)
+
+def pending_days(rows: DataFrame, merged: DataFrame | None) -> DataFrame:
+    """The received days (day, rows, content) that are new or differ from when they were merged."""
+    days = rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.xxhash64(*PAIR, "event_id", "logged_at", "action").cast("decimal(38,0)")).alias("content"),
+    )
+    return days if merged is None else days.join(merged, ["day", "rows", "content"], "left_anti")
 
 
 def merge_daily_batches(spark: SparkSession, actions: DataFrame, out_dir: str) -> DataFrame:
-    """Merge every received day not yet merged, in day order; return the current target."""
+    """Merge every received day that is new or has changed; return the current target."""
     out = out_dir.rstrip("/")
-    actions = arrivals_by_day(spark, actions, out)
-    days = sorted(r[0] for r in actions.select("day").distinct().collect())  # one row per day
-    previous = None
-    for day in days:
-        if not path_exists(spark, f"{_state_path(out, day)}/_SUCCESS"):
-            merge_day(spark, actions, day, out, previous)
-        previous = day
-    if previous is None:
-        return spark.createDataFrame([], "uid bigint, job_no bigint, action string, score double, "
-                                         "logged_at timestamp_ntz, event_id bigint, n_events bigint")
-    return snapshot(spark, out, previous).select(*TARGET_COLUMNS)
+    rows = actions.where(F.col("job_no").isNotNull()).select(
+        F.to_date("received_at").alias("day"), *PAIR, "event_id", "logged_at", "action"
+    )
+    version = last_version(spark, out)
+    merged = spark.read.parquet(f"{out}/days").drop("version") if version else None
+    pending = write_table(pending_days(rows, merged), f"{out}/pending/version={version + 1}")
+    if pending.isEmpty():
+        return current_target(spark, out, version)
+
+    batch = rows.join(F.broadcast(pending.select("day")), "day")  # a row for each calendar day
+    events = batch.select(*PAIR, "event_id").distinct()
+    if version:
+        seen = spark.read.parquet(f"{out}/events").where(F.col("version") <= version).drop("version")
+        events = events.join(seen, [*PAIR, "event_id"], "left_anti")
+    events = write_table(events, f"{out}/events/version={version + 1}")
+    latest = F.struct("logged_at", "event_id", "action").alias("latest")
+    pieces = batch.select(*PAIR, latest, F.lit(0).cast("bigint").alias("n_events")).unionByName(
+        events.select(*PAIR, F.lit(1).cast("bigint").alias("n_events")), allowMissingColumns=True
+    )
+    if version:
+        pieces = pieces.unionByName(spark.read.parquet(f"{out}/pairs/version={version}"))
+    pieces.groupBy(*PAIR).agg(F.max("latest").alias("latest"), F.sum("n_events").alias("n_events")).write.mode(
+        "overwrite"
+    ).parquet(f"{out}/pairs/version={version + 1}")
+    write_table(pending, f"{out}/days/version={version + 1}")
+    return current_target(spark, out, version + 1)
+
+
+def current_target(spark: SparkSession, out: str, version: int) -> DataFrame:
+    """The target table as of ``version``."""
+    if not version:
+        return spark.createDataFrame([], TARGET_SCHEMA)
+    return spark.read.parquet(f"{out}/pairs/version={version}").select(
+        *PAIR, F.col("latest.action").alias("action"), action_score(F.col("latest.action")).alias("score"),
+        F.col("latest.logged_at").alias("logged_at"), F.col("latest.event_id").alias("event_id"), "n_events",
+    )
