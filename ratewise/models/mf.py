@@ -21,6 +21,7 @@ systems reach Python, batched through Arrow and solved with one vectorised
 
 from __future__ import annotations
 
+import hashlib
 import time
 from dataclasses import dataclass
 
@@ -31,7 +32,7 @@ from pyspark.sql import types as T
 
 from ratewise.functions import vectors as V
 from ratewise.functions.hashing import key, unit_uniform
-from ratewise.sources.store import path_exists
+from ratewise.sources.store import path_exists, read_note, write_note
 
 FACTOR_SCHEMA = T.StructType(
     [
@@ -50,6 +51,7 @@ class MfModel:
     users: DataFrame
     items: DataFrame
     dim: int
+    folder: str | None = None  # checkpoints of the run that trained it
 
     def table(self) -> DataFrame:
         """All parameters as one table: axis 'user' / 'movie' / 'global', id, bias, factors."""
@@ -262,29 +264,35 @@ def solve_side(rows: DataFrame, side_key: str, other: DataFrame, other_key: str,
     return partials.repartition("id").mapInArrow(_combine_and_solve(reg, dim), FACTOR_SCHEMA)
 
 
-def _sweep_done(spark, checkpoint_dir: str, sweep: int, with_metrics: bool) -> bool:
-    """A sweep is complete once its item table (written last) and its metrics row exist."""
-    done = path_exists(spark, f"{checkpoint_dir}/sweep={sweep:05d}/items/_SUCCESS")
-    if done and with_metrics:
-        done = path_exists(spark, f"{checkpoint_dir}/metrics/sweep={sweep:05d}/_SUCCESS")
-    return done
+def input_key(rows: DataFrame, *parameters) -> str:
+    """A name for these rows (in any order) and parameters; other rows or parameters get another one."""
+    count, total = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return hashlib.md5(repr((count, str(total), *parameters)).encode()).hexdigest()[:16]
 
 
-def _resume_point(spark, checkpoint_dir: str, sweeps: int, with_metrics: bool) -> int:
-    """Last completed sweep in the folder (0 for a fresh one); file-system checks only."""
-    if not path_exists(spark, f"{checkpoint_dir}/global/_SUCCESS"):
-        return 0
-    for sweep in range(sweeps, 0, -1):
-        if _sweep_done(spark, checkpoint_dir, sweep, with_metrics):
-            return sweep
-    return 0
+def _sweep_path(folder: str, sweep: int) -> str:
+    return f"{folder}/sweep={sweep:05d}"
 
 
-def load_sweep(spark, checkpoint_dir: str, sweep: int, dim: int) -> MfModel:
-    """The model checkpointed after ``sweep`` (0 = the starting parameters)."""
-    path = f"{checkpoint_dir}/sweep={sweep:05d}"
-    b0 = spark.read.parquet(f"{checkpoint_dir}/global").first()[0]
-    return MfModel(float(b0), spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/items"), dim)
+def _resume_point(spark, folder: str, sweeps: int) -> int:
+    """Last completed sweep in the folder (0 for a fresh one); a sweep's time is noted last."""
+    return next((n for n in range(sweeps, 0, -1) if path_exists(spark, f"{_sweep_path(folder, n)}/seconds")), 0)
+
+
+def _factors(spark, path: str) -> DataFrame:
+    return spark.read.schema(FACTOR_SCHEMA).parquet(path)
+
+
+def load_sweep(spark, folder: str, sweep: int, dim: int) -> MfModel:
+    """The model checkpointed after ``sweep`` (0 = the starting parameters) by the run whose ``folder`` this is."""
+    path = _sweep_path(folder, sweep)
+    b0 = float(read_note(spark, f"{folder}/global_bias"))
+    return MfModel(b0, _factors(spark, f"{path}/users"), _factors(spark, f"{path}/items"), dim, folder)
+
+
+def sweep_seconds(spark, folder: str, sweep: int) -> float:
+    """Seconds from the start of training to the end of ``sweep``."""
+    return float(read_note(spark, f"{_sweep_path(folder, sweep)}/seconds"))
 
 
 def train(
@@ -296,16 +304,13 @@ def train(
     seed: int = 13575,
     user_col: str = "user_id",
     item_col: str = "movie_id",
-    on_sweep=None,
 ) -> MfModel:
     """Fit by alternating ridge sweeps, checkpointing the factor tables after each sweep.
 
     ``rows`` are (user, item, rating) training rows; NULL ratings are ignored.
-    Sweep e writes ``checkpoint_dir/sweep=e/users`` then ``.../items``; a
-    restart with the same folder resumes after the last sweep whose tables
-    are complete.  ``on_sweep(e, model, seconds)`` may return a one-row
-    DataFrame with an ``elapsed_s`` column; it is written to
-    ``checkpoint_dir/metrics/sweep=e`` and the sweep counts as done only then.
+    The checkpoints lie in a folder of ``checkpoint_dir`` that is named for the
+    rows and parameters (the returned model's ``folder``): training again on the
+    same input resumes after the last complete sweep, other input starts afresh.
     """
     spark = rows.sparkSession
     rows = rows.select(F.col(user_col), F.col(item_col), F.col("rating").cast("double")).where(
@@ -318,38 +323,30 @@ def train(
     if rows.rdd.getNumPartitions() < cores:
         rows = rows.repartition(cores, user_col, item_col)
     rows = rows.persist()
-    with_metrics = on_sweep is not None
-    start = _resume_point(spark, checkpoint_dir, sweeps, with_metrics)
-    elapsed0 = 0.0
-    if start > 0 and with_metrics:
-        elapsed0 = float(spark.read.parquet(f"{checkpoint_dir}/metrics/sweep={start:05d}").first()["elapsed_s"])
+    folder = f"{checkpoint_dir}/{input_key(rows, dim, reg, seed)}"
+    start = _resume_point(spark, folder, sweeps)
     if start == 0:
         b0 = rows.agg(F.avg("rating")).first()[0] or 0.0
         ids = rows.select(F.lit("user").alias("axis"), F.col(user_col).alias("id")).distinct().unionByName(
             rows.select(F.lit("movie").alias("axis"), F.col(item_col).alias("id")).distinct()
         )
         init = init_factors(ids, dim, 0.02, seed)
-        init.where("axis = 'user'").drop("axis").write.mode("overwrite").parquet(f"{checkpoint_dir}/sweep=00000/users")
-        init.where("axis = 'movie'").drop("axis").write.mode("overwrite").parquet(
-            f"{checkpoint_dir}/sweep=00000/items"
-        )
-        spark.createDataFrame([(float(b0),)], "global_bias double").write.mode("overwrite").parquet(
-            f"{checkpoint_dir}/global"
-        )
-    model = load_sweep(spark, checkpoint_dir, start, dim)
-    b0 = model.global_bias
-    began = time.time() - elapsed0
+        for axis, table in (("user", "users"), ("movie", "items")):
+            init.where(F.col("axis") == axis).drop("axis").write.mode("overwrite").parquet(
+                f"{_sweep_path(folder, 0)}/{table}"
+            )
+        write_note(spark, f"{folder}/global_bias", repr(float(b0)))
+    model = load_sweep(spark, folder, start, dim)
+    began = time.time() - (sweep_seconds(spark, folder, start) if start else 0.0)
     for sweep in range(start + 1, sweeps + 1):
-        path = f"{checkpoint_dir}/sweep={sweep:05d}"
-        solve_side(rows, user_col, model.items, item_col, b0, dim, reg).write.mode("overwrite").parquet(
-            f"{path}/users"
+        path = _sweep_path(folder, sweep)
+        users = solve_side(rows, user_col, model.items, item_col, model.global_bias, dim, reg)
+        users.write.mode("overwrite").parquet(f"{path}/users")
+        users = _factors(spark, f"{path}/users")
+        solve_side(rows, item_col, users, user_col, model.global_bias, dim, reg).write.mode("overwrite").parquet(
+            f"{path}/items"
         )
-        users = spark.read.parquet(f"{path}/users")
-        solve_side(rows, item_col, users, user_col, b0, dim, reg).write.mode("overwrite").parquet(f"{path}/items")
-        model = MfModel(b0, users, spark.read.parquet(f"{path}/items"), dim)
-        elapsed = time.time() - began
-        extra = on_sweep(sweep, model, elapsed) if on_sweep else None
-        if extra is not None:
-            extra.write.mode("overwrite").parquet(f"{checkpoint_dir}/metrics/sweep={sweep:05d}")
+        model = MfModel(model.global_bias, users, _factors(spark, f"{path}/items"), dim, folder)
+        write_note(spark, f"{path}/seconds", repr(time.time() - began))
     rows.unpersist()  # the returned model reads only its checkpointed tables
     return model

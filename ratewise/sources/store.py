@@ -34,5 +34,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a few characters to the file ``path`` without a Spark job."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True)
+    stream.writeUTF(text)
+    stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text that :func:`write_note` wrote to ``path``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
+    text = stream.readUTF()
+    stream.close()
+    return text

@@ -126,13 +126,9 @@ def _planted(spark, seed=7):
 def test_mf_learns_planted_model_and_never_raises_loss(spark, out_dir):
     data = _planted(spark).persist()
     train = data.where("split = 'train'")
-    losses = []
-
-    def record(sweep, model, elapsed):
-        losses.append(mf.loss(train, model, 0.05, "user_id", "movie_id").first().loss)
-        return None
-
-    model = mf.train(train, f"{out_dir}/ck", dim=5, reg=0.05, sweeps=6, on_sweep=record)
+    model = mf.train(train, f"{out_dir}/ck", dim=5, reg=0.05, sweeps=6)
+    saved = [mf.load_sweep(spark, model.folder, sweep, 5) for sweep in range(1, 7)]
+    losses = [mf.loss(train, m, 0.05, "user_id", "movie_id").first().loss for m in saved]
     assert all(b <= a + 1e-6 * abs(a) for a, b in zip(losses, losses[1:]))
     test = mf.predict(data.where("split = 'test'"), model, "user_id", "movie_id")
     rmse = test.agg(F.sqrt(F.avg(F.pow(F.col("pred") - F.col("rating"), 2)))).first()[0]
@@ -150,7 +146,15 @@ def test_mf_resumes_from_checkpoint(spark, out_dir):
     b = {r.id: r.bias for r in straight.users.collect()}
     assert first is not None and a.keys() == b.keys()
     assert all(a[k] == pytest.approx(b[k], abs=1e-9) for k in a)
-    assert spark.read.parquet(f"{out_dir}/ck/sweep=00003/users").count() == len(a)
+    assert first.folder == resumed.folder
+    assert spark.read.parquet(f"{resumed.folder}/sweep=00003/users").count() == len(a)
+
+
+def test_mf_trains_afresh_on_other_ratings(spark, out_dir):
+    old = spark.createDataFrame([(1, 1, 4.0), (2, 2, 4.0)], "user_id bigint, movie_id bigint, rating double")
+    new = spark.createDataFrame([(1, 1, 1.0), (2, 2, 2.0)], "user_id bigint, movie_id bigint, rating double")
+    assert mf.train(old, out_dir, dim=2, sweeps=1).global_bias == 4.0
+    assert mf.train(new, out_dir, dim=2, sweeps=1).global_bias == 1.5
 
 
 def test_mf_init_is_seeded_and_truncated(spark):

@@ -34,7 +34,7 @@ def _bias_only_rmse(train, test, clip=True):
 
 def test_mf_curve_beats_baselines(spark, medium_tables, out_dir):
     metrics = mf_jobs.mf_train_validate(spark, medium_tables, out_dir, epochs=10).toPandas()
-    split = spark.read.parquet(f"{out_dir}/split").toPandas()
+    split = spark.read.parquet(f"{out_dir}/split/*").toPandas()
     train, test = split[split.split == "train"], split[split.split == "test"]
     mean_rmse = float(np.sqrt(((test.rating - train.rating.mean()) ** 2).mean()))
     last = metrics.sort_values("epoch").iloc[-1]
@@ -46,7 +46,7 @@ def test_mf_lowers_objective_and_beats_bias_only_fit(spark, medium_tables, out_d
     table = mf_jobs.mf_train(spark, medium_tables, out_dir, sweeps=5)
     rows = spark.read.parquet(os.path.join(medium_tables, "movie_ratings.parquet")).where("rating IS NOT NULL")
     model = mf.from_table(table, 15)
-    start = mf.load_sweep(spark, f"{out_dir}/checkpoints", 0, 15)
+    start = mf.load_sweep(spark, f"{out_dir}/checkpoints/{os.listdir(f'{out_dir}/checkpoints')[0]}", 0, 15)
     end_loss = mf.loss(rows, model, 0.05, "user_id", "movie_id").first().loss
     start_loss = mf.loss(rows, start, 0.05, "user_id", "movie_id").first().loss
     assert end_loss < start_loss
