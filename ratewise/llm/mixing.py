@@ -9,6 +9,7 @@ taken up to the words that their source still needs.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -77,6 +78,67 @@ def _fill(rows: DataFrame, passes: int = 3) -> DataFrame:
     return reduce(one, range(passes), rows).drop("sum", "now")
 
 
+@dataclass
+class Mix:
+    """What decides how often a document is taken: small tables, and the seed and steps of the ranks."""
+
+    targets: DataFrame  # source, source_size, target
+    cuts: DataFrame  # source, cut: the last step that the source's need reaches, and the words it still needs there
+    steps: int
+    seed: int
+    most: int
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """``rows`` (with doc_id and source) and the rank, step and certain copies of each.
+
+        Both tables have a row for each source; rows are matched to them without
+        regard to other columns of theirs.
+        """
+        ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+        sources = self.targets.withColumn("sure", F.floor(ratio)).withColumn("share", ratio - F.col("sure"))
+        draw = (F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "doc_id"), 11).cast("double") + 0.5) / float(1 << 53)
+        # The odds ratio q is kept as q / (1 + q), so that ranks lie between 0 and 1; without a share the rank is last.
+        odds = _odds(draw) / F.when(F.col("share") > 0, _odds(F.col("share")))
+        return (
+            rows.join(sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+            .withColumn("rank", F.coalesce(odds / (1 + odds), F.lit(1.0)))
+            .withColumn("step", F.floor(F.col("rank") * self.steps))
+        )
+
+    def place_with_cuts(self, rows: DataFrame) -> DataFrame:
+        """As :meth:`place`, with the source's last step ``cut`` (-1: none) and the words ``gap`` needed in it."""
+        cuts = self.cuts.withColumnRenamed("source", "of").withColumnRenamed("cut", "last")
+        return (
+            self.place(rows).join(cuts, F.col("source").eqNullSafe(F.col("of")), "left")
+            .withColumn("gap", F.col("last.gap")).withColumn("cut", F.coalesce("last.step", F.lit(-1))).drop("of", "last")
+        )
+
+    def copies(self) -> Column:
+        return F.least(F.col("sure") + F.col("extra"), F.lit(self.most)).cast("int").alias("copies")
+
+
+def _plan(sized: DataFrame, weights: tuple[int, ...], most: int, seed: int) -> Mix:
+    spark = sized.sparkSession
+    targets = write_table(source_targets(sized, weights, most), new_run_dir(spark, "mix-targets"))
+    # A source's steps, and its documents in one of them, grow with the root of all rows: each fits in a task.
+    plan = Mix(targets, targets, int(sized.count() ** 0.5 / 8) + 1, seed, most)
+    up_to = Window.partitionBy("source").orderBy("step")
+    need = F.col("target") - F.col("sure") * F.col("source_size")
+    plan.cuts = write_table(
+        plan.place(sized).groupBy("source", "step").agg(F.sum("size").alias("words"), F.first(need).alias("need"))
+        .withColumn("gap", F.col("need") - F.sum("words").over(up_to) + F.col("words"))
+        .where("gap >= 0").groupBy("source").agg(F.max(F.struct("step", "gap")).alias("cut")),
+        new_run_dir(spark, "mix-cuts"),
+    )
+    return plan
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    return write_table(
+        docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), new_run_dir(docs.sparkSession, "mix-sizes")
+    )
+
+
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MAX_COPIES, seed: int = SEED) -> DataFrame:
     """How many copies of every document the mix takes.
 
@@ -86,43 +148,12 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MAX_COP
     is a source of its own; null and empty texts have size 0 and never change
     the sums; an empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    sized = write_table(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), new_run_dir(spark, "mix-sizes")
-    )
-    targets = write_table(source_targets(sized, weights, most), new_run_dir(spark, "mix-targets"))
-    # About 8 √rows documents of a source and all its steps each fit in a task, however large the source.
-    steps = int(sized.count() ** 0.5 / 8) + 1
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11).cast("double") + 0.5) / float(1 << 53)
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    sources = targets.withColumn("sure", F.floor(ratio)).withColumn("share", ratio - F.col("sure"))
-    ranked = (
-        sized.join(sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
-        .withColumn("draw", draw)
-        # An odds ratio q as q / (1 + q), so that ranks lie between 0 and 1; the share 0 ranks last.
-        .withColumn("ratio", _odds(F.col("draw")) / F.when(F.col("share") > 0, _odds(F.col("share"))))
-        .withColumn("rank", F.coalesce(F.col("ratio") / (1 + F.col("ratio")), F.lit(1.0)))
-        .withColumn("step", F.floor(F.col("rank") * steps))
-        .drop("draw", "ratio")
-    )
-    up_to = Window.partitionBy("source").orderBy("step")
-    need = F.col("target") - F.col("sure") * F.col("source_size")
-    cuts = write_table(
-        ranked.groupBy("source", "step").agg(F.sum("size").alias("words"), F.first(need).alias("need"))
-        .withColumn("gap", F.col("need") - F.sum("words").over(up_to) + F.col("words"))
-        .where("gap >= 0").groupBy("source").agg(F.max(F.struct("step", "gap")).alias("cut")),
-        new_run_dir(spark, "mix-cuts"),
-    ).withColumnRenamed("source", "of")
-    placed = (
-        ranked.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left")
-        .withColumn("gap", F.col("cut.gap")).withColumn("cut", F.coalesce("cut.step", F.lit(-1))).drop("of")
-    )
+    sized = _sizes(docs)
+    plan = _plan(sized, weights, most, seed)
+    placed = plan.place_with_cuts(sized)
     decided = placed.where("step <> cut").withColumn("extra", (F.col("step") < F.col("cut")).cast("int"))
     chosen = decided.unionByName(_fill(placed.where("step = cut")))
-    return chosen.select(
-        "doc_id", "source", "size", "source_size", "target",
-        F.least(F.col("sure") + F.col("extra"), F.lit(most)).cast("int").alias("copies"),
-    )
+    return chosen.select("doc_id", "source", "size", "source_size", "target", plan.copies())
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,11 +162,23 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
-def repeat_to_targets(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it; rows that repeat an id share the larger number."""
-    copies = write_table(
-        mix(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0"),
-        new_run_dir(docs.sparkSession, "mix-copies"),
-    ).select(F.col("doc_id").alias("mixed_id"), F.sequence(F.lit(1), "copies").alias("mixed_copies"))
-    kept = docs.alias("d").join(copies.alias("m"), F.expr("d.doc_id <=> m.mixed_id"))
-    return kept.select("d.*", F.explode("m.mixed_copies").alias("mixed_copy")).select(*[f"`{c}`" for c in docs.columns])
+def repeat_to_targets(
+    docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MAX_COPIES, seed: int = SEED
+) -> DataFrame:
+    """The rows of ``docs``, each as often as :func:`mix` takes it.
+
+    Only the few documents in the last step of their source are matched to a
+    decision by id; for all others it follows from their rank, so their texts are
+    not shuffled.  Among those few, rows that repeat an id share the larger number.
+    """
+    sized = _sizes(docs)
+    plan = _plan(sized, weights, most, seed)
+    rows = plan.place_with_cuts(docs.select("doc_id", "source", F.struct("*").alias("row")))
+    last = write_table(
+        _fill(plan.place_with_cuts(sized).where("step = cut")).groupBy("doc_id").agg(F.max("extra").alias("extra")),
+        new_run_dir(docs.sparkSession, "mix-last-step"),
+    ).withColumnRenamed("doc_id", "id")
+    decided = rows.where("step <> cut").withColumn("extra", (F.col("step") < F.col("cut")).cast("int"))
+    matched = rows.where("step = cut").join(last, F.col("doc_id").eqNullSafe(F.col("id"))).drop("id")
+    copies = decided.unionByName(matched).select("row", plan.copies()).where("copies > 0")
+    return copies.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
