@@ -32,7 +32,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Documents are packed together once they have so many tokens.
 BLOCK_TOKENS = 1 << 20
 #: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 _MARKS = string.punctuation.replace("'", "")
 
 

@@ -13,11 +13,16 @@ SLICE_BYTES = 8 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that no piece holds much more than ``SLICE_BYTES`` of text (one row at least)."""
+    """Cut a batch so that no piece holds much more than ``SLICE_BYTES`` of text (one row at least).
+
+    After each batch, memory that Arrow keeps for later goes back to the system:
+    Python workers live on between tasks, and several share an executor.
+    """
     rows, size = batch.num_rows, batch.column(column).nbytes
     step = max(1, int(rows * SLICE_BYTES / max(size, 1)))
     for start in range(0, rows, step):
         yield batch.slice(start, step)
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
