@@ -10,6 +10,7 @@ nothing is shuffled.
 from __future__ import annotations
 
 import os
+import re
 import string
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,6 +35,8 @@ BLOCK_TOKENS = 1 << 20
 #: Words whose ids a Python worker remembers.
 REMEMBERED_WORDS = 200_000
 _MARKS = string.punctuation.replace("'", "")
+#: Lower-case Latin letters; none of them combines with another.
+_LETTERS = re.compile("[a-zß-öø-ſ]+")
 
 
 class WordIds(dict):
@@ -42,18 +45,23 @@ class WordIds(dict):
     The tokenizer ignores case and drops white space, and letters never share a
     token with the marks behind them, so the ids of a text are those of its
     words in a row, and a word's are those of its letters and its marks.
+    Latin words go straight to the tokenizer's model, in the spelling that the
+    tokenizer gives each letter; normalizing and splitting would not change them.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__({"": b""})
         self.tokenizer = tokenizer
+        self.model = tokenizer.model
+        letters = filter(_LETTERS.fullmatch, map(chr, range(ord("ſ") + 1)))
+        self.spelling = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(_MARKS)
-        if stem != word and stem.isalpha():
+        if stem != word and stem.lower().isalpha():
             ids = self[stem] + self[word[len(stem):]]
-        elif word.isascii() and word.isalpha() and not word.islower():
-            ids = self[word.lower()]
+        elif _LETTERS.fullmatch(lower := word.lower()):
+            ids = np.array([t.id for t in self.model.tokenize(lower.translate(self.spelling))], "<u4").tobytes()
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
