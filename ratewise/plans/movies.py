@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.models.randomized_svd import randomized_spectrum
+from ratewise.models.krylov import krylov_spectrum
 from ratewise.models.svd import fit_centered_svd, save_model
 from ratewise.operators import genres as G
 from ratewise.operators import ratings as R
@@ -307,24 +307,9 @@ def truncated_svd_spectrum(spark: SparkSession, tables_dir: str, k: int = 50, n_
     return model.spectrum
 
 
-def large_item_svd(spark: SparkSession, tables_dir: str, k: int = 50, max_items: int = 5000,
-                   power_iters: int = 6) -> DataFrame:
-    """The 50 largest singular values of the centered matrix over all rated movies.
-
-    Up to ``max_items`` movies the item Gram matrix is decomposed exactly;
-    beyond that, randomized subspace iteration keeps every tall matrix
-    distributed and brings only (k + oversampling)^2 values to the driver.
-    """
-    cells = R.mean_cells(tables.movie_ratings(spark, tables_dir)).persist()
-    n_items = cells.select("movie_id").distinct().count()
-    if n_items <= max_items:
-        model = fit_centered_svd(cells, k, "user_id", "movie_id", "value", max_items=max_items)
-        model.release()  # the spectrum is built from driver-side values
-        spectrum = model.spectrum
-    else:
-        spectrum = randomized_spectrum(cells, k, "user_id", "movie_id", "value", power_iters=power_iters)
-    cells.unpersist()
-    return spectrum
+def large_item_svd(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """The 50 largest singular values of the centered matrix over all rated movies."""
+    return krylov_spectrum(R.mean_cells(tables.movie_ratings(spark, tables_dir)), k, "user_id", "movie_id")
 
 
 def svd_predict(spark: SparkSession, tables_dir: str, k: int = 50, n_top: int = 600) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewise.models import fm, mf
+from ratewise.models.krylov import krylov_spectrum
 from ratewise.models.svd import fit_centered_svd
 from ratewise.operators import metrics as M
 from ratewise.operators import ratings as R
@@ -59,24 +60,32 @@ def test_svd_recommendations_exclude_history(spark):
     assert [m for _, m in sorted(got[7])] == [50, 10]
 
 
-def test_randomized_spectrum_matches_exact(spark):
-    from ratewise.models.randomized_svd import randomized_spectrum
-
-    rng = np.random.default_rng(5)
-    # 80 users x 40 items, half observed, a decaying spectrum plus noise.
-    dense = rng.normal(size=(80, 6)) @ np.diag([9, 6, 4, 3, 2, 1.5]) @ rng.normal(size=(6, 40))
-    dense += rng.normal(0, 0.2, dense.shape)
-    mask = rng.random(dense.shape) < 0.5
+def _spectrum(spark, dense, mask, k):
+    """What the distributed method and NumPy give for the filled cells of ``dense``."""
     u, i = np.nonzero(mask)
     cells = spark.createDataFrame([(int(a), int(b), float(dense[a, b])) for a, b in zip(u, i)],
                                   "user_id bigint, item_id bigint, value double")
-    full = np.zeros(dense.shape)
-    full[mask] = dense[mask]
-    used = np.unique(u)
-    a = full[used][:, np.unique(i)]
-    exact = np.linalg.svd(a - a.mean(axis=1, keepdims=True), compute_uv=False)[:5]
-    got = [r.sigma for r in randomized_spectrum(cells, 5, oversample=10, power_iters=3).orderBy("component").collect()]
-    assert np.allclose(got, exact, rtol=1e-3)
+    full = np.where(mask, dense, 0)[np.unique(u)][:, np.unique(i)]
+    rows = krylov_spectrum(cells, k).orderBy("component").collect()
+    assert [r.component for r in rows] == list(range(1, len(rows) + 1))
+    exact = np.linalg.svd(full - full.mean(axis=1, keepdims=True), compute_uv=False) if len(u) else np.zeros(0)
+    return [r.sigma for r in rows], exact
+
+
+def test_spectrum_matches_exact_over_several_blocks(spark):
+    rng = np.random.default_rng(5)
+    dense = rng.normal(size=(90, 6)) @ np.diag([9, 6, 4, 3, 2, 1.5]) @ rng.normal(size=(6, 70)) + rng.normal(0, 0.2, (90, 70))
+    got, exact = _spectrum(spark, dense, rng.random(dense.shape) < 0.5, 5)
+    assert np.allclose(got, exact[:5], rtol=1e-4)
+
+
+def test_spectrum_is_as_long_as_the_rank(spark):
+    rng = np.random.default_rng(6)
+    dense = rng.normal(size=(20, 3)) @ rng.normal(size=(3, 30))
+    got, exact = _spectrum(spark, dense, np.ones(dense.shape, bool), 5)
+    assert len(got) == 3 and np.allclose(got, exact[:3])
+    assert _spectrum(spark, dense, np.zeros(dense.shape, bool), 5)[0] == []
+    assert _spectrum(spark, np.full((3, 2), 4.0), np.ones((3, 2), bool), 5)[0] == []
 
 
 def test_svd_recommendations_padded_with_unscored_items(spark):
