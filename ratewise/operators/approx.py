@@ -1,6 +1,6 @@
 """One-pass approximate aggregates with bounded memory per group.
 
-* reach: HyperLogLog++ distinct counts (``approx_count_distinct``).
+* reach: HyperLogLog distinct counts (``hll_sketch_agg``).
 * heavy hitters: mergeable Misra-Gries summaries, one per task, then summed.
 * quantiles: Greenwald-Khanna style sketches (``percentile_approx``).
 """
@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_reach(rows: DataFrame, key: str, who: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ``who`` per ``key`` (relative standard deviation ``rsd``) and exact row counts."""
+def approx_reach(rows: DataFrame, key: str, who: str, index_bits: int = 14) -> DataFrame:
+    """Estimated distinct ``who`` per ``key`` and exact row counts.
+
+    A sketch has up to 2^``index_bits`` registers (14: a standard error below 1%)
+    and is smaller as long as its key has few members.
+    """
     return (
         rows.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.approx_count_distinct(who, rsd).cast("double").alias("approx_users"),
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(who, index_bits)).cast("double").alias("approx_users"),
              F.count(F.lit(1)).alias("n_rows"))
     )
 
@@ -36,7 +40,7 @@ def _misra_gries(key: str, capacity: int):
         summary = pd.Series(dtype="int64")
         n = 0
         for pdf in batches:
-            keys = pdf[key].dropna()
+            keys = pdf[key]
             n += len(keys)
             summary = summary.add(keys.value_counts(), fill_value=0)
             if len(summary) > capacity:
@@ -59,7 +63,7 @@ def heavy_hitters(rows: DataFrame, key: str, share: float = 0.001, eps: float =
     Memory is bounded by the counter capacity, not by the number of keys.
     """
     capacity = math.ceil(1.0 / eps)
-    summaries = rows.select(key).mapInPandas(
+    summaries = rows.select(key).where(F.col(key).isNotNull()).mapInPandas(
         _misra_gries(key, capacity), f"{key} bigint, est bigint, n bigint"
     )
     merged = summaries.groupBy(key).agg(F.sum("est").alias("est"), F.sum("n").alias("n"))

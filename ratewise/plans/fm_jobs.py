@@ -9,6 +9,7 @@ from ratewise.models import fm
 from ratewise.operators import genres as G
 from ratewise.operators import sampling as S
 from ratewise.operators.ranking import top_k_per_group
+from ratewise.plans.movies import keep_top_raters, written_cohort
 from ratewise.sources import tables
 from ratewise.sources.store import output_dir, write_table
 
@@ -47,19 +48,14 @@ JOIN v vu ON vu.name = '_userid_' || r.user_id
 """
 
 
-def cohort(spark: SparkSession, tables_dir: str, n_users: int = 10) -> DataFrame:
-    """Genre-expanded rating rows of the ten most active raters."""
-    return G.cohort_rows(tables.movie_ratings(spark, tables_dir), tables.movies(spark, tables_dir), n_users)
-
-
 def feature_vocabulary(spark: SparkSession, tables_dir: str, n_users: int = 10) -> DataFrame:
     """Movie, genre and user indicator features of the cohort with dense indexes."""
-    return fm.vocabulary(cohort(spark, tables_dir, n_users))
+    return fm.vocabulary(written_cohort(spark, tables_dir, n_users))
 
 
 def one_hot_rows(spark: SparkSession, tables_dir: str, n_users: int = 10) -> DataFrame:
     """Each cohort context row as its three active feature indexes and its rating."""
-    rows = cohort(spark, tables_dir, n_users)
+    rows = written_cohort(spark, tables_dir, n_users)
     return fm.one_hot_rows(rows, fm.vocabulary(rows)).select("user_id", "movie_id", "active", "label")
 
 
@@ -85,7 +81,7 @@ def fm_train(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n
              rank: int = 7) -> DataFrame:
     """Fit the rank-7 FM on all cohort rows; write the weights table and the training MSE."""
     out = output_dir(spark, "fm_train", out_dir)
-    rows = cohort(spark, tables_dir, n_users).persist()
+    rows = written_cohort(spark, tables_dir, n_users)
     vocab = write_table(fm.vocabulary(rows), f"{out}/vocabulary")
     encoded = write_table(fm.one_hot_rows(rows, vocab), f"{out}/one_hot_rows")
     model = fm.fit(encoded, vocab, rank)
@@ -93,15 +89,13 @@ def fm_train(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n
     _training_mse(fm.FmModel(model.intercept, weights.where("feature_idx >= 0"), rank), encoded).write.mode(
         "overwrite"
     ).parquet(f"{out}/training_mse")
-    rows.unpersist()
     return weights
 
 
 def fit_cohort_model(spark: SparkSession, tables_dir: str, out: str, n_users: int = 10, rank: int = 7,
                      test_fraction: float = 0.2, seed: int = 13575) -> tuple[fm.FmModel, DataFrame]:
     """Vocabulary, 80/20 split by (user, movie), fit on train, test MSE; all written under ``out``."""
-    rows = cohort(spark, tables_dir, n_users)
-    rows = write_table(rows, f"{out}/cohort_rows")
+    rows = write_table(keep_top_raters(spark, tables_dir, n_users), f"{out}/cohort_rows")
     vocab = write_table(fm.vocabulary(rows), f"{out}/vocabulary")
     encoded = fm.one_hot_rows(rows, vocab)
     split = write_table(S.holdout_split(encoded, ["user_id", "movie_id"], test_fraction, seed), f"{out}/split")

@@ -10,6 +10,7 @@ from ratewise.models.svd import fit_centered_svd, save_model
 from ratewise.operators import genres as G
 from ratewise.operators import ratings as R
 from ratewise.operators.ranking import top_by_count
+from ratewise.session import new_run_dir
 from ratewise.sources import tables
 from ratewise.sources.delimited import read_delimited, write_delimited
 from ratewise.sources.store import output_dir, write_table
@@ -251,14 +252,19 @@ def keep_top_raters(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFr
     return G.cohort_rows(tables.movie_ratings(spark, tables_dir), tables.movies(spark, tables_dir), n)
 
 
+def written_cohort(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The rows of :func:`keep_top_raters`, written once for jobs that read them several times."""
+    return write_table(keep_top_raters(spark, tables_dir, n), new_run_dir(spark, "cohort-rows"))
+
+
 def unseen_cohort_movies(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Movies another cohort member rated but the user did not."""
-    return G.unseen_cohort_items(keep_top_raters(spark, tables_dir, n))
+    return G.unseen_cohort_items(written_cohort(spark, tables_dir, n))
 
 
 def donor_candidates(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The donor's (movie, genre) rows for positions 1..999 of the target's unseen cohort movies."""
-    return G.donor_candidates(keep_top_raters(spark, tables_dir, n))
+    return G.donor_candidates(written_cohort(spark, tables_dir, n))
 
 
 def unseen_catalog_movies(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

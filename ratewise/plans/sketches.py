@@ -8,9 +8,9 @@ from ratewise.operators import approx
 from ratewise.sources import tables
 
 
-def approx_job_reach(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per job (HyperLogLog++) with exact row counts."""
-    return approx.approx_reach(tables.job_actions(spark, tables_dir, "job_no", "uid"), "job_no", "uid", rsd)
+def approx_job_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct users per job (HyperLogLog) with exact row counts."""
+    return approx.approx_reach(tables.job_actions(spark, tables_dir, "job_no", "uid"), "job_no", "uid")
 
 
 def approx_top_jobs(spark: SparkSession, tables_dir: str, share: float = 0.001, eps: float = 0.0001) -> DataFrame:

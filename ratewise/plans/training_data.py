@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.operators import genres as G
 from ratewise.operators import metrics as M
 from ratewise.operators import sampling as S
+from ratewise.plans.movies import written_cohort
 from ratewise.sources import tables
 
 EPOCH_ORDER_COLUMNS = ["rated_at", "user_id", "movie_id", "rating"]
@@ -96,8 +96,7 @@ def shuffle_split(spark: SparkSession, tables_dir: str, train_fraction: float =
 def holdout_split(spark: SparkSession, tables_dir: str, test_fraction: float = 0.2, seed: int = 13575,
                   n_users: int = 10) -> DataFrame:
     """The cohort's genre-expanded rows split 80/20 by (user, movie) pair."""
-    rows = G.cohort_rows(tables.movie_ratings(spark, tables_dir), tables.movies(spark, tables_dir), n_users)
-    return S.holdout_split(rows, ["user_id", "movie_id"], test_fraction, seed)
+    return S.holdout_split(written_cohort(spark, tables_dir, n_users), ["user_id", "movie_id"], test_fraction, seed)
 
 
 def epoch_batches(spark: SparkSession, tables_dir: str, batch_size: int = 1000) -> DataFrame:
