@@ -216,7 +216,10 @@ def _partial_equations(dim: int, flush_ids: int = 100_000):
 
 
 def _combine_and_solve(reg: float, dim: int):
-    """Sum the partials of each id (all in this task after the shuffle) and solve its ridge system."""
+    """Sum the partials of each id (all in this task after the shuffle) and solve its ridge system.
+
+    Partials are added up as they come in, so a task holds about one row for each id, not for each partial.
+    """
     m = dim + 1
     width = m * m + m
     penalty = np.diag(np.r_[np.ones(dim), 0.0])
@@ -224,10 +227,16 @@ def _combine_and_solve(reg: float, dim: int):
 
     def run(batches):
         ids, stats = [], []
+        held = summed = 0
         for batch in batches:
             if batch.num_rows:
                 ids.append(batch.column("id").to_numpy(zero_copy_only=False))
                 stats.append(matrix(batch.column("stats"), width))
+                held += batch.num_rows
+                if held > 2 * summed + 20_000:
+                    rid, rstats = reduce_by_id(np.concatenate(ids), np.vstack(stats))
+                    ids, stats = [rid], [rstats]
+                    held = summed = len(rid)
         if not ids:
             return
         rid, rstats = reduce_by_id(np.concatenate(ids), np.vstack(stats))
