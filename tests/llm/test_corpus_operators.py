@@ -172,7 +172,7 @@ def test_packing_round_trip(docs, empty, tokenizer):
     assert packing.pack(empty, tokenizer).count() == 0
 
 
-@pytest.mark.parametrize("text", ["Don't STOP,now!! <|endoftext|> x<|endoftext|>", "a b\tc\r\nd  e", "İstanbul É é, Σας ΣΑΣ.", "3.14%%% (ok)... ''"])
+@pytest.mark.parametrize("text", ["Don't STOP,now!! <|endoftext|> x<|endoftext|>", "a b\tc\r\nd  e", "İstanbul É é, Σας ΣΑΣ.", "3.14%%% (ok)... ''", "b\u0130, x"])
 def test_words_have_the_ids_that_the_text_has(tokenizer, text):
     from tokenizers import Tokenizer
 
