@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratewise.functions import vectors as V
+from ratewise.models.krylov import sparse_product
+from ratewise.operators.scoring import top_k_unseen
 
 # Largest item count whose Gram matrix may be collected (8 * n^2 bytes: 200 MB at 5000).
 DEFAULT_MAX_ITEMS = 5000
@@ -72,55 +74,15 @@ class SvdModel:
     def recommend(self, seen: DataFrame, k: int = 10, users: DataFrame | None = None) -> DataFrame:
         """Top-k unseen model items per user: ``user, rank, item, score``.
 
-        ``seen`` holds (user, item) pairs to exclude.  They are reduced to model
-        items and gathered into one set per user (at most n items) next to the
-        user factors; each batch of users is then scored against all n items
-        with one matrix product and only its top k rows leave the task.  Ties
-        go to the smaller item id.
+        ``seen`` holds (user, item) pairs to exclude.  Ties go to the smaller item id.
         """
-        from ratewise.operators.scoring import collect_items, top_k_unseen
-
         u, i = self.user_col, self.item_col
-        seen_sets = (
-            seen.select(u, i)
-            .join(F.broadcast(self.item_factors.select(i)), i, "left_semi")
-            .groupBy(u)
-            .agg(F.collect_set(i).alias("_seen"))
-        )
         uf = self.user_factors
         if users is not None:
             uf = uf.join(users.select(u).distinct(), u, "left_semi")
-        rows = uf.join(seen_sets, u, "left").select(u, F.col("bias").alias("_b"), F.col("factors").alias("_f"), "_seen")
-        return top_k_unseen(rows, collect_items(self.item_factors, i, self.k), k, u, i)
-
-    def recommend_padded(self, seen: DataFrame, catalog: DataFrame, k: int = 10,
-                         users: DataFrame | None = None) -> DataFrame:
-        """Like :meth:`recommend`, but a user with fewer than k scored candidates is padded.
-
-        Padding takes catalog items outside the model that the user has not
-        seen, in ascending id, with a NULL score after the scored items.  Only
-        users short of k are crossed with the unscored catalog.
-        """
-        from pyspark.sql import Window
-
-        u, i = self.user_col, self.item_col
-        scored = self.recommend(seen, k, users)
-        counts = scored.groupBy(u).agg(F.max("rank").alias("_have"))
-        uf = self.user_factors.select(u)
-        if users is not None:
-            uf = uf.join(users.select(u).distinct(), u, "left_semi")
-        short = uf.join(counts, u, "left").select(u, F.coalesce("_have", F.lit(0)).alias("_have")).where(
-            F.col("_have") < k
-        )
-        unscored = catalog.select(i).distinct().join(F.broadcast(self.item_factors.select(i)), i, "left_anti")
-        pads = (
-            short.crossJoin(unscored)
-            .join(seen.select(u, i), [u, i], "left_anti")
-            .withColumn("_n", F.row_number().over(Window.partitionBy(u).orderBy(i)))
-            .where(F.col("_n") <= F.lit(k) - F.col("_have"))
-            .select(u, (F.col("_have") + F.col("_n")).cast("int").alias("rank"), i, F.lit(None).cast("double").alias("score"))
-        )
-        return scored.unionByName(pads)
+        items = self.item_factors.withColumn("bias", F.lit(0.0))
+        seen_items = seen.select(u, i).join(F.broadcast(items.select(i)), i, "left_semi")
+        return top_k_unseen(uf, items, seen_items, k, u, i)
 
     def score_pairs(self, pairs: DataFrame, score_col: str = "score") -> DataFrame:
         """Left-join predictions onto given pairs; NULL for an unknown user or item."""
@@ -133,35 +95,35 @@ class SvdModel:
         )
 
 
-def _gram_block_sums(n: int, chunk_users: int = 4096):
+def _gram_block_sums(n: int, block_values: int = 4_000_000):
     """Per task: sum over its users of r_u r_u' (n x n), emitted as rows (i, row i).
 
-    The task holds every cell of its users (the input is partitioned by user)
-    and at most n cells per user; users are densified ``chunk_users`` at a
-    time, so memory stays at chunk_users x n doubles plus the n x n sum.
+    Cells come sorted by user.  Users are densified in blocks of at most
+    ``block_values`` values; only the cells of the last user wait for the next batch.
     Self-contained so Python workers need no import of this package.
     """
     import pyarrow as pa
 
+    chunk = max(1, block_values // max(n, 1))
+
+    def add(gram, users, positions, values):
+        row = np.cumsum(np.diff(users, prepend=users[:1]) != 0)
+        for lo in range(0, row[-1] + 1 if len(row) else 0, chunk):
+            part = slice(*np.searchsorted(row, [lo, lo + chunk]))
+            block = np.zeros((row[part][-1] - lo + 1, n))
+            block[row[part] - lo, positions[part]] = values[part]
+            gram += block.T @ block
+
     def run(batches):
-        users, pos, vals = [], [], []
+        gram = np.zeros((n, n))
+        held = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         for b in batches:
             if b.num_rows:
-                users.append(b.column("_u").to_numpy(zero_copy_only=False))
-                pos.append(b.column("_pos").to_numpy(zero_copy_only=False))
-                vals.append(b.column("_v").to_numpy(zero_copy_only=False))
-        if not users:
-            return
-        u = np.concatenate(users)
-        p = np.concatenate(pos).astype(np.int64)
-        v = np.concatenate(vals).astype(float)
-        ids, inv = np.unique(u, return_inverse=True)
-        gram = np.zeros((n, n))
-        for lo in range(0, len(ids), chunk_users):
-            sel = (inv >= lo) & (inv < lo + chunk_users)
-            block = np.zeros((min(chunk_users, len(ids) - lo), n))
-            block[inv[sel] - lo, p[sel]] = v[sel]
-            gram += block.T @ block
+                held = [np.concatenate([h, b.column(c).to_numpy()]) for h, c in zip(held, ("_u", "_pos", "_v"))]
+                done = np.searchsorted(held[0], held[0][-1])
+                add(gram, *(h[:done] for h in held))
+                held = [h[done:] for h in held]
+        add(gram, *held)
         rows = np.flatnonzero(np.abs(gram).sum(axis=1) > 0)
         offsets = pa.array(np.arange(0, (len(rows) + 1) * n, n, dtype=np.int32))
         yield pa.RecordBatch.from_arrays(
@@ -207,7 +169,7 @@ def item_gram(cells: DataFrame, user_col: str, item_col: str, value_col: str, po
     c = cells.join(F.broadcast(positions), item_col).select(
         F.col(user_col).alias("_u"), F.col("_pos"), F.col(value_col).alias("_v")
     )
-    partial = c.repartition("_u").mapInArrow(_gram_block_sums(n), "i bigint, g array<double>")
+    partial = c.repartition("_u").sortWithinPartitions("_u").mapInArrow(_gram_block_sums(n), "i bigint, g array<double>")
     summed = partial.repartition("i").mapInArrow(_row_sums(n), "i bigint, g array<double>")
     gram = np.zeros((n, n))
     for row in summed.collect():  # n rows of n values, bounded by max_items
@@ -277,15 +239,13 @@ def fit_centered_svd(
         [(c + 1, float(np.sqrt(lam[c]))) for c in range(kk)],
         T.StructType([T.StructField("component", T.IntegerType()), T.StructField("sigma", T.DoubleType())]),
     )
-    # z_u = sum over the user's cells of value * V_i.  A user has at most n cells,
-    # so the collected list per user is bounded by max_items * k doubles.
-    user_factors = (
-        cells.join(F.broadcast(item_factors), item_col)
-        .groupBy(user_col)
-        .agg(
-            (F.sum("_value") / F.lit(float(n))).alias("bias"),
-            V.sum_arrays(F.collect_list(V.scale(F.col("factors"), F.col("_value"))), kk).alias("factors"),
-        )
+    # z_u = sum over the user's cells of value * V_i; one more column of 1 / n gives the row mean.
+    columns = item_factors.select(F.col(item_col).alias("key"), F.concat("factors", F.array(F.lit(1.0 / max(n, 1)))).alias("vec"))
+    user_factors = sparse_product(
+        cells.select(F.col(user_col).alias("user"), F.col(item_col).alias("item"), F.col("_value").alias("value")),
+        columns, "item", "user",
+    ).select(
+        F.col("key").alias(user_col), F.element_at("vec", -1).alias("bias"), F.slice("vec", 1, kk).alias("factors")
     )
     return SvdModel(user_factors, item_factors, spectrum, kk, n, user_col, item_col, [cells])
 

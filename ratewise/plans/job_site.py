@@ -237,11 +237,13 @@ def job_recs_for_requested_users(
     """
     out = output_dir(spark, "job_recs_for_requested_users", out_dir)
     actions = tables.job_actions(spark, tables_dir, "event_id", "uid", "job_no", "action", "source")
-    model, seen = job_svd_model(actions, k, n_top)
+    fitted, seen = job_svd_model(actions, k, n_top)
+    pairs = fitted.cached.pop()  # kept until the recommendations are written
+    model = save_model(fitted, f"{out}/model")
     users = J.requested_users(tables.apply_pairs(spark, tables_dir, "uid"))
     recs = _titled(model.recommend(seen, n_recs, users=users), spark, tables_dir)
     result = write_table(recs, f"{out}/recommendations")
-    model.release()
+    pairs.unpersist()
     return result
 
 

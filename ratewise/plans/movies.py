@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.models.krylov import krylov_spectrum
-from ratewise.models.svd import fit_centered_svd, save_model
+from ratewise.models.svd import SvdModel, fit_centered_svd, save_model
 from ratewise.operators import genres as G
 from ratewise.operators import ratings as R
 from ratewise.operators.ranking import top_by_count
@@ -285,14 +285,11 @@ def top_movie_cells(ratings: DataFrame, n_top: int = 600) -> tuple[DataFrame, Da
     return cells, top
 
 
-def movie_svd_model(ratings: DataFrame, k: int = 50, n_top: int | None = 600, max_items: int = 5000):
-    if n_top is None:
-        cells = R.mean_cells(ratings)
-    else:
-        cells, _ = top_movie_cells(ratings, n_top)
+def movie_svd_model(ratings: DataFrame, k: int = 50, n_top: int = 600) -> tuple[SvdModel, DataFrame]:
+    """Fit the movie SVD and return it with the cells of its matrix."""
+    cells, _ = top_movie_cells(ratings, n_top)
     cells = cells.persist()
-    model = fit_centered_svd(cells, k, "user_id", "movie_id", "value", max_items=max_items)
-    return model, cells
+    return fit_centered_svd(cells, k, "user_id", "movie_id", "value"), cells
 
 
 def center_rows(spark: SparkSession, tables_dir: str, n_top: int = 600) -> DataFrame:

@@ -11,6 +11,7 @@ from ratewise.models.krylov import krylov_spectrum
 from ratewise.models.svd import fit_centered_svd
 from ratewise.operators import metrics as M
 from ratewise.operators import ratings as R
+from ratewise.operators import scoring
 
 # Thirteen (user, item, rating) rows; pair (1, 10) is rated twice.
 SMALL = [
@@ -88,16 +89,6 @@ def test_spectrum_is_as_long_as_the_rank(spark):
     assert _spectrum(spark, np.full((3, 2), 4.0), np.ones((3, 2), bool), 5)[0] == []
 
 
-def test_svd_recommendations_padded_with_unscored_items(spark):
-    cells = _cells(spark)
-    model = fit_centered_svd(cells, k=2, user_col="user_id", item_col="movie_id")
-    catalog = spark.createDataFrame([(m,) for m in (10, 20, 30, 40, 50, 60)], "movie_id bigint")
-    recs = model.recommend_padded(cells.select("user_id", "movie_id"), catalog, k=4).collect()
-    user1 = sorted((r["rank"], r.movie_id, r.score) for r in recs if r.user_id == 1)
-    assert [m for _, m, _ in user1] == [50, 30, 60]
-    assert user1[-1][2] is None and user1[0][2] is not None
-
-
 def _fixed_mf(spark):
     users = spark.createDataFrame([(1, 0.5, [1.0, 0.5]), (2, -0.5, [-1.0, 2.0])], mf.FACTOR_SCHEMA)
     items = spark.createDataFrame([(10, 0.25, [2.0, 1.0]), (20, -0.25, [0.5, -1.0])], mf.FACTOR_SCHEMA)
@@ -251,3 +242,24 @@ def test_job_mf_recommendations_exclude_seen_jobs(spark, small_tables, out_dir):
     for _, g in recs.groupby("uid"):
         g = g.sort_values("rank")
         assert list(g["rank"]) == list(range(1, len(g) + 1)) and (np.diff(g.score.to_numpy()) <= 1e-12).all()
+
+
+def test_best_unseen_items_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "USER_BLOCK", 7)
+    monkeypatch.setattr(scoring, "ITEM_BLOCK", 5)
+    monkeypatch.setattr(scoring, "MAX_SCORES", 6)
+    rng = np.random.default_rng(3)
+    u, i = rng.integers(-2, 3, (30, 2)), rng.integers(-2, 3, (24, 2))  # small integers: many ties
+    parameters = "bias double, factors array<double>"
+    users = spark.createDataFrame([(n, 1.0, [float(x) for x in row]) for n, row in enumerate(u)], f"user_id bigint, {parameters}")
+    items = spark.createDataFrame([(n * 3, 0.5, [float(x) for x in row]) for n, row in enumerate(i)], f"item_id bigint, {parameters}")
+    seen = [(n, m * 3) for n in range(30) for m in range(24) if n == 4 or (n * m) % 5 == 1] + [(0, 999), (1, 3), (1, 3)]
+    got = scoring.top_k_unseen(users, items, spark.createDataFrame(seen, "user_id bigint, item_id bigint"), 6,
+                               "user_id", "item_id", constant=2.0)
+    expected = set()
+    for n in range(30):
+        left = sorted((-(3.5 + float(u[n] @ i[m])), m * 3) for m in range(24) if (n, m * 3) not in seen)
+        expected |= {(n, rank, item, -score) for rank, (score, item) in enumerate(left[:6], 1)}
+    assert {tuple(r) for r in got.collect()} == expected
+    assert scoring.top_k_unseen(users, items.limit(0), spark.createDataFrame(seen, "user_id bigint, item_id bigint"), 6,
+                                "user_id", "item_id").count() == 0
