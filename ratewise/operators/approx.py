@@ -1,7 +1,7 @@
 """One-pass approximate aggregates with bounded memory per group.
 
 * reach: HyperLogLog distinct counts (``hll_sketch_agg``).
-* heavy hitters: mergeable Misra-Gries summaries, one per task, then summed.
+* heavy hitters: frequent-items sketches (``approx_top_k``).
 * quantiles: Greenwald-Khanna style sketches (``percentile_approx``).
 """
 
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,51 +27,21 @@ def approx_reach(rows: DataFrame, key: str, who: str, index_bits: int = 14) -> D
     )
 
 
-def _misra_gries(key: str, capacity: int):
-    """Per-task Misra-Gries summary with ``capacity`` counters, plus the task's row count.
-
-    Estimates never exceed the true count and fall short by at most
-    n_task / (capacity + 1).  Self-contained so Python workers need no import
-    of this package.
-    """
-
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        n = 0
-        for pdf in batches:
-            keys = pdf[key]
-            n += len(keys)
-            summary = summary.add(keys.value_counts(), fill_value=0)
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({key: summary.index.astype("int64"), "est": summary.to_numpy().astype("int64")})
-        out["n"] = 0
-        yield pd.concat([out, pd.DataFrame({key: [None], "est": [0], "n": [n]})], ignore_index=True)
-
-    return run
-
-
 def heavy_hitters(rows: DataFrame, key: str, share: float = 0.001, eps: float = 0.0001) -> DataFrame:
     """Keys with at least ``share`` of the non-null rows, counts within ``eps * n``.
 
-    Each task keeps a summary of ceil(1/eps) counters over its rows; summing
-    the task summaries per key keeps every estimate within eps * n below the
-    true count.  Reported keys are those with estimate >= (share - eps) * n,
-    so every key at or above ``share`` appears and none below ``share - eps``.
-    Memory is bounded by the counter capacity, not by the number of keys.
+    One frequent-items sketch for each task, merged; it tracks ten times the
+    1 / ``eps`` keys that the bound needs, whatever the number of keys.  Every key at
+    or above ``share`` appears and none below ``share - eps``.
     """
-    capacity = math.ceil(1.0 / eps)
-    summaries = rows.select(key).where(F.col(key).isNotNull()).mapInPandas(
-        _misra_gries(key, capacity), f"{key} bigint, est bigint, n bigint"
+    most = math.ceil(1 / (share - eps))  # keys that can have so large a share
+    found = rows.where(F.col(key).isNotNull()).agg(
+        F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(math.ceil(10 / eps))).alias("top"), F.count(F.lit(1)).alias("n")
     )
-    merged = summaries.groupBy(key).agg(F.sum("est").alias("est"), F.sum("n").alias("n"))
-    total = merged.where(F.col(key).isNull()).select(F.col("n").alias("_total"))
     return (
-        merged.where(F.col(key).isNotNull())
-        .crossJoin(F.broadcast(total))
-        .where(F.col("est") >= F.lit(share - eps) * F.col("_total"))
-        .select(key, F.col("est").alias("est_count"))
+        found.select("n", F.explode("top").alias("top"))
+        .where(F.col("top.count") >= F.lit(share - eps / 2) * F.col("n"))
+        .select(F.col("top.item").alias(key), F.col("top.count").alias("est_count"))
     )
 
 

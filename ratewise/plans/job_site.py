@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratewise.models.krylov import krylov_spectrum
+from ratewise.models.mf import input_key
 from ratewise.models.svd import SvdModel, fit_centered_svd, save_model
 from ratewise.operators import jobs as J
+from ratewise.operators.scoring import top_k_unseen
 from ratewise.sources import tables
 from ratewise.sources.delimited import read_delimited, write_delimited
-from ratewise.sources.store import output_dir, write_table
+from ratewise.sources.store import output_dir, path_exists, write_table
 
 # Expected-result SQL (DuckDB, tables registered as views under their names) for the
 # queries whose result SQL states exactly.
@@ -202,6 +205,18 @@ def job_svd_model(actions: DataFrame, k: int = 50, n_top: int = 600) -> tuple[Sv
     return model, pairs.select("uid", "job_no")
 
 
+def svd_job_lists(actions: DataFrame, folder: str, k: int = 50, n_top: int = 600, n_recs: int = 10) -> DataFrame:
+    """uid, rank, job_no and score of each user's best unseen popular jobs, from the SVD of ``actions``.
+
+    Writes the model's factor tables and the lists to ``folder``.
+    """
+    fitted, seen = job_svd_model(actions, k, n_top)
+    pairs = fitted.cached.pop()  # kept until the lists are written
+    lists = write_table(save_model(fitted, f"{folder}/model").recommend(seen, n_recs), f"{folder}/lists")
+    pairs.unpersist()
+    return lists
+
+
 def _titled(recs: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = tables.job_posts(spark, tables_dir, "job_no", "job", "updated_at")
     return J.attach_latest_title(recs, posts).select("uid", "rank", "job_no", "job", "score")
@@ -218,13 +233,7 @@ def job_svd_recommendations(
     out = output_dir(spark, "job_svd_recommendations", out_dir)
     write_table(enriched_scored_log(spark, tables_dir), f"{out}/enriched_log")
     actions = tables.job_actions(spark, tables_dir, "event_id", "uid", "job_no", "action", "source")
-    fitted, seen = job_svd_model(actions, k, n_top)
-    pairs = fitted.cached.pop()  # kept until the recommendations are written
-    model = save_model(fitted, f"{out}/model")
-    recs = _titled(model.recommend(seen, n_recs), spark, tables_dir)
-    result = write_table(recs, f"{out}/recommendations")
-    pairs.unpersist()
-    return result
+    return write_table(_titled(svd_job_lists(actions, out, k, n_top, n_recs), spark, tables_dir), f"{out}/recommendations")
 
 
 def job_recs_for_requested_users(
@@ -247,6 +256,92 @@ def job_recs_for_requested_users(
     return result
 
 
+def job_score_spectrum(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """The largest singular values of the centered user by job matrix of mean scores, over every scored job."""
+    scored = J.scored_actions(tables.job_actions(spark, tables_dir, "event_id", "uid", "job_no", "action", "source"))
+    return krylov_spectrum(J.pair_mean_scores(scored), k, "uid", "job_no", "mean_score")
+
+
+def popular_job_lists(actions: DataFrame, n_recs: int = 10) -> DataFrame:
+    """The jobs with most rows for each user, without those that the user has rows for."""
+    parameters = F.lit(0.0).alias("bias"), F.array().cast("array<double>").alias("factors")
+    jobs = actions.groupBy("job_no").agg(F.count(F.lit(1)).alias("bias")).select("job_no", "bias", parameters[1])
+    users = actions.select("uid").distinct().select("uid", *parameters)
+    return top_k_unseen(users, jobs, actions, n_recs, "uid", "job_no")
+
+
+def job_recommendation_backtest(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, cutoff: str = "2026-06-01 00:00:00"
+) -> DataFrame:
+    """How many of the jobs that users first applied for after ``cutoff`` were on their lists by then.
+
+    Compares the SVD's lists with the most popular jobs; both see only rows logged before the cutoff.
+    """
+    out = output_dir(spark, "job_recommendation_backtest", out_dir)
+    actions = tables.job_actions(spark, tables_dir, "event_id", "uid", "job_no", "action", "source", "logged_at").where(
+        "job_no is not null"
+    )
+    before = F.col("logged_at") < F.lit(cutoff).cast("timestamp_ntz")
+    known = write_table(actions.where(before), f"{out}/known")
+    targets = (
+        actions.where(~before & (F.col("action") == "applyJob")).select("uid", "job_no").distinct()
+        .join(known.select("uid"), "uid", "left_semi").join(known.select("uid", "job_no"), ["uid", "job_no"], "left_anti")
+    )
+    lists = write_table(
+        svd_job_lists(known, f"{out}/svd").withColumn("model", F.lit("svd"))
+        .unionByName(popular_job_lists(known).withColumn("model", F.lit("popular"))),
+        f"{out}/lists",
+    )
+    models = spark.createDataFrame([("svd",), ("popular",)], "model string")
+    checked = targets.crossJoin(F.broadcast(models)).join(
+        lists.select("model", "uid", "job_no", F.lit(1).alias("hit")), ["model", "uid", "job_no"], "left"
+    )
+    by_user = checked.groupBy("model", "uid").agg(F.count(F.lit(1)).alias("targets"), F.count("hit").alias("hits"))
+    totals = by_user.groupBy("model").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("targets").alias("targets"), F.sum("hits").alias("hits"),
+        F.count_if(F.col("hits") > 0).alias("users_hit"),
+    )
+    return write_table(
+        totals.select("model", "users", "targets", "hits", (F.col("hits") / F.col("targets")).alias("recall"),
+                      (F.col("users_hit") / F.col("users")).alias("hit_rate")),
+        f"{out}/comparison",
+    )
+
+
+def refresh_job_lists(actions: DataFrame, out: str) -> DataFrame:
+    """Job lists from ``actions``, kept in ``out``; the same rows give the saved lists again.
+
+    ``out/current`` always holds the lists of the latest run.
+    """
+    spark = actions.sparkSession
+    run = f"{out}/runs/{input_key(actions)}"
+    if path_exists(spark, f"{run}/lists/_SUCCESS"):
+        lists = spark.read.parquet(f"{run}/lists")
+    else:
+        lists = svd_job_lists(actions, run)
+    write_table(lists, f"{out}/current")
+    return lists
+
+
+def weekly_job_recommendation_changes(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, days: int = 7
+) -> DataFrame:
+    """Which jobs are new, kept or dropped on each user's list since the run ``days`` before the last arrival."""
+    out = output_dir(spark, "weekly_job_recommendation_changes", out_dir)
+    actions = tables.job_actions(spark, tables_dir, "event_id", "uid", "job_no", "action", "source", "received_at")
+    latest = actions.agg((F.max("received_at") - F.make_dt_interval(F.lit(days))).cast("string")).first()[0]
+    earlier = actions.where(F.col("received_at") < F.lit(latest).cast("timestamp_ntz"))
+    old, new = (refresh_job_lists(rows, out) for rows in (earlier, actions))
+    changes = old.select("uid", "job_no", F.col("rank").alias("old_rank")).join(
+        new.select("uid", "job_no", F.col("rank").alias("new_rank")), ["uid", "job_no"], "full"
+    )
+    status = F.when(F.col("old_rank").isNull(), "new").when(F.col("new_rank").isNull(), "dropped").otherwise("kept")
+    titled = J.attach_latest_title(changes, tables.job_posts(spark, tables_dir, "job_no", "job", "updated_at"))
+    return write_table(
+        titled.select("uid", "job_no", "job", status.alias("status"), "old_rank", "new_rank"), f"{out}/changes"
+    )
+
+
 SCORED_SUBMISSION_SCHEMA = T.StructType(
     [
         T.StructField("uid", T.LongType()),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from ratewise.models.krylov import krylov_spectrum
 from ratewise.models.svd import SvdModel, fit_centered_svd, save_model
 from ratewise.operators import genres as G
 from ratewise.operators import ratings as R
+from ratewise.operators.profile import profile_columns
 from ratewise.operators.ranking import top_by_count
 from ratewise.session import new_run_dir
 from ratewise.sources import tables
-from ratewise.sources.delimited import read_delimited, write_delimited
+from ratewise.sources.delimited import read_delimited, read_undeclared, write_delimited, write_plain_csv
 from ratewise.sources.store import output_dir, write_table
 
 # Expected-result SQL (DuckDB, tables registered as views under their names).
@@ -346,3 +349,24 @@ def movie_catalog_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: s
     path = f"{out}/movies_csv"
     write_delimited(tables.movies(spark, tables_dir), path, ",", ["movieId", "title", "genres"])
     return read_delimited(spark, path, tables.MOVIES_SCHEMA, ",")
+
+
+MOVIE_FILES = {
+    "ratings": ("movie_ratings", ["userId", "movieId", "rating", "timestamp"]),
+    "movies": ("movies", ["movieId", "title", "genres"]),
+    "links": ("movie_links", ["movieId", "imdbId", "tmdbId"]),
+}
+
+
+def profile_movie_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Type, gaps and distinct values of each column of the three comma-delimited movie files.
+
+    Writes the files and reads them back without declared types.
+    """
+    out = output_dir(spark, "profile_movie_files", out_dir)
+    profiles = []
+    for name, (table, header) in MOVIE_FILES.items():
+        write_plain_csv(getattr(tables, table)(spark, tables_dir), f"{out}/{name}", header)
+        profile = profile_columns(read_undeclared(spark, f"{out}/{name}"))
+        profiles.append(profile.select(F.lit(name).alias("file"), "*"))
+    return write_table(reduce(DataFrame.unionByName, profiles), f"{out}/profile")
