@@ -74,3 +74,64 @@ def test_job_recommendations(spark, request, which, out_dir):
         assert len(group) == min(10, len(candidates))
         assert np.allclose(group.score.to_numpy(), expected, rtol=1e-4, atol=1e-8)
         assert not any((uid, j) in seen for j in group.job_no)
+
+
+def _job_predictions(tables_dir):
+    pairs = duck(tables_dir).sql(JOB_CELLS_SQL).df()
+    users, items, mat = _dense(pairs[pairs.c > 0], "uid", "job_no")
+    return users, items, _prediction(mat)[0], set(zip(pairs.uid, pairs.job_no))
+
+
+def _check_lists(recs, user, item, users, items, pred, seen):
+    """Every list holds the best unseen items by ``pred``, up to swaps of equal scores."""
+    for who, group in recs.groupby(user):
+        row = pred[np.searchsorted(users, who)]
+        expected = sorted((row[b] for b in range(len(items)) if (who, items[b]) not in seen), reverse=True)[:10]
+        group = group.sort_values("rank")
+        assert list(group["rank"]) == list(range(1, len(expected) + 1))
+        assert np.allclose(group.score.to_numpy(), expected, rtol=1e-4, atol=1e-8)
+        assert np.allclose(row[np.searchsorted(items, group[item])], expected, rtol=1e-4, atol=1e-8)
+        assert not any((who, i) in seen for i in group[item])
+
+
+def test_submission_pairs_are_scored(spark, small_tables, out_dir):
+    users, items, pred, _ = _job_predictions(small_tables)
+    place = {u: n for n, u in enumerate(users)}, {i: n for n, i in enumerate(items)}
+    expected = sorted(
+        (u, j, pred[place[0][u], place[1][j]] if u in place[0] and j in place[1] else None)
+        for u, j in duck(small_tables).sql("SELECT uid, job_no FROM apply_pairs").fetchall()
+    )
+    got = sorted(tuple(r) for r in job_site.svd_apply_pair_scores(spark, small_tables, out_dir).collect())
+    assert [r[:2] for r in got] == [r[:2] for r in expected] and any(r[2] is not None for r in got)
+    for (_, _, score), (_, _, exact) in zip(got, expected):
+        assert (score is None) == (exact is None)
+        assert exact is None or score == pytest.approx(exact, rel=1e-4, abs=1e-8)
+
+
+def test_requested_users_only(spark, small_tables, out_dir):
+    users, items, pred, seen = _job_predictions(small_tables)
+    asked = {u for u, in duck(small_tables).sql("SELECT DISTINCT uid FROM apply_pairs").fetchall()}
+    recs = job_site.job_recs_for_requested_users(spark, small_tables, out_dir).toPandas()
+    assert set(recs.uid) == {u for u in asked & set(users) if any((u, i) not in seen for i in items)}
+    _check_lists(recs, "uid", "job_no", users, items, pred, seen)
+
+
+def test_movie_recommendations(spark, small_tables, out_dir):
+    cells = duck(small_tables).sql(MOVIE_CELLS_SQL).df()
+    users, items, mat = _dense(cells, "user_id", "movie_id")
+    recs = movies.movie_svd_recommendations(spark, small_tables, out_dir).toPandas()
+    seen = set(zip(cells.user_id, cells.movie_id))
+    assert set(recs.user_id) == {u for u in users if any((u, i) not in seen for i in items)}
+    _check_lists(recs, "user_id", "movie_id", users, items, _prediction(mat)[0], seen)
+    titles = dict(duck(small_tables).sql("SELECT movie_id, title FROM movies").fetchall())
+    assert all(titles.get(m) == t for m, t in zip(recs.movie_id, recs.title))
+
+
+@pytest.mark.parametrize("which", ["small_tables", "odd_tables"])
+def test_spectrum_over_every_movie(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    cells = duck(tables_dir).sql(
+        "SELECT user_id, movie_id, avg(rating) AS v FROM movie_ratings WHERE rating IS NOT NULL GROUP BY 1, 2").df()
+    _, sigma = _prediction(_dense(cells, "user_id", "movie_id")[2])
+    got = [r.sigma for r in movies.large_item_svd(spark, tables_dir).orderBy("component").collect()]
+    assert len(got) == len(sigma) and np.allclose(got, sigma, rtol=1e-3)
