@@ -6,8 +6,10 @@ All texts, labels and vectors here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -221,16 +223,52 @@ def test_language_models_prefer_their_domain(spark, docs, empty):
     odd = lm_scoring.cross_entropy_difference(docs, target).toPandas()
     assert len(odd) == docs.count() and (odd.difference[odd.tokens == 0] == 0).all() and np.isfinite(odd.difference).all()
     assert lm_scoring.cross_entropy_difference(empty, target).count() == 0
-
-
-def test_bigram_probabilities_sum_to_one(spark):
-    import pyarrow as pa
-
-    texts = spark.createDataFrame([("a b a b c",), ("b c zz a",)], "text string")
-    vocabulary = pa.array(["a", "b", "c"], pa.large_string())
-    model = lm_scoring._fit(texts, lm_scoring.word_counts(texts), vocabulary)
-    for before in range(5):
-        assert np.exp(-model.loss(np.full(4, before), np.arange(4))).sum() == pytest.approx(1, abs=0.05 if before else 1e-9)
+    broken = spark.range(1).selectExpr("id AS doc_id", "cast(unhex('6190206220') AS string) AS text")  # made-up bytes, not UTF-8
+    assert lm_scoring.cross_entropy_difference(broken, target).first().tokens == 2
+
+
+def test_bigram_probabilities_sum_to_one():
+    # The texts "a b a b c" and "b c d a"; each further text pairs a context with all four words.
+    n = {"ab": 2, "ba": 1, "bc": 2, "cd": 1, "da": 1, "^a": 1, "^b": 1}
+    words, contexts = {"a": 3, "b": 3, "c": 2, "d": 1}, {"a": 2, "b": 3, "c": 1, "d": 1, "^": 2}
+    hashes = np.arange(1, 5, dtype=np.uint64)
+    for before in "abcd^":
+        ids = np.array([i for w in range(4) for i in ([w] if before == "^" else ["abcd".index(before), w])])
+        piece = lm_scoring.Piece(hashes, ids, np.full(4, len(ids) // 4))
+        counts = [n.get("abcd^"[v] + "abcd"[w], 0) for v, w in zip(piece.before, piece.word, strict=True)]
+        losses = piece.losses(np.array([*counts, *words.values(), *contexts.values()]), 9, 4)
+        assert np.exp(-losses[len(ids) // 4 - 1::len(ids) // 4]).sum() == pytest.approx(1, abs=1e-9)
+
+
+def test_rare_words_and_bigrams_count_in_a_large_corpus(spark, monkeypatch):
+    r = random.Random(10)
+    rare = [" ".join(f"w{r.randrange(300)}" for _ in range(r.randrange(40))) for _ in range(60)]
+    texts = [*rare, None, "light paper " * 600_000]
+    target = [*rare[:5], "paper w1 unseen"]
+    pairs = [Counter(), Counter()]
+    for counter, own in zip(pairs, (target, texts), strict=True):
+        for text in own:
+            words = (text or "").split()
+            counter.update(zip(["^", *words], words, strict=False))
+    words, contexts = [Counter(), Counter()], [Counter(), Counter()]
+    for m in range(2):
+        for (before, word), n in pairs[m].items():
+            words[m][word] += n
+            contexts[m][before] += n
+    vocabulary = len(words[0] | words[1])
+
+    def loss(m, text):
+        own = (text or "").split()
+        prior = {w: (words[m][w] + 1) / (words[m].total() + vocabulary) for w in set(own)}
+        return -sum(math.log((pairs[m][v, w] + 50 * prior[w]) / (contexts[m][v] + 50))
+                    for v, w in zip(["^", *own], own, strict=False)) / max(len(own), 1)
+
+    monkeypatch.setattr(lm_scoring, "GROUP_TOKENS", 100_000)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    got = lm_scoring.cross_entropy_difference(frame, spark.createDataFrame([(t,) for t in target], "text string")).toPandas()
+    assert sorted(got.doc_id) == list(range(len(texts)))
+    for row in got.itertuples():
+        assert (row.target_loss, row.background_loss) == pytest.approx([loss(m, texts[row.doc_id]) for m in range(2)])
 
 
 def test_quality_scores_on_held_out_documents(spark, docs, empty):
