@@ -3,14 +3,13 @@
 Every source is to contribute a set number of words.  A document first gets the
 whole copies that its source's ratio of target to size makes certain.  What is
 left is chosen by Pareto order sampling: documents are ranked by the odds of a
-uniform draw divided by the odds of being included, and the lowest ranks are
-taken up to the words that their source still needs.
+uniform draw divided by the odds of being included, and each in turn is taken
+if it fits in the words that its source still needs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MAX_COPIES = 3
 SEED = 5
+#: Above every rank.
+LAST = 2.0
 
 
 def word_count(text: Column) -> Column:
@@ -60,75 +61,92 @@ def _odds(p: Column) -> Column:
     return p / (1 - p)
 
 
-def _fill(rows: DataFrame, passes: int = 3) -> DataFrame:
-    """Take documents of each source by rank while they fit in ``gap``; later passes fill what is left with smaller ones."""
-    by_rank = Window.partitionBy("source").orderBy("rank", "doc_id", "size")
-    whole = Window.partitionBy("source")
-    rows = rows.withColumn("extra", F.lit(0))
-
-    def one(rows: DataFrame, _: int) -> DataFrame:
-        fits = (F.col("extra") == 0) & (F.col("size") <= F.col("gap"))
-        return (
-            rows.withColumn("sum", F.sum(F.when(fits, F.col("size")).otherwise(0)).over(by_rank))
-            .withColumn("now", (fits & (F.col("sum") <= F.col("gap"))).cast("int"))
-            .withColumn("gap", F.col("gap") - F.sum(F.col("now") * F.col("size")).over(whole))
-            .withColumn("extra", F.col("extra") + F.col("now"))
-        )
-
-    return reduce(one, range(passes), rows).drop("sum", "now")
-
-
 @dataclass
 class Mix:
-    """What decides how often a document is taken: small tables, and the seed and steps of the ranks."""
+    """What decides how often a document is taken: a small table, and the seed of the ranks."""
 
-    targets: DataFrame  # source, source_size, target
-    cuts: DataFrame  # source, cut: the last step that the source's need reaches, and the words it still needs there
-    steps: int
+    sources: DataFrame  # source, source_size, target; from _plan also runs: up to which rank documents of which size fit
     seed: int
     most: int
 
     def place(self, rows: DataFrame) -> DataFrame:
-        """``rows`` (with doc_id and source) and the rank, step and certain copies of each.
-
-        Both tables have a row for each source; rows are matched to them without
-        regard to other columns of theirs.
-        """
+        """``rows`` (with doc_id and source), what is known of their sources, and the rank and certain copies of each."""
         ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-        sources = self.targets.withColumn("sure", F.floor(ratio)).withColumn("share", ratio - F.col("sure"))
+        sources = self.sources.withColumn("sure", F.floor(ratio)).withColumn("share", ratio - F.col("sure"))
         draw = (F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "doc_id"), 11).cast("double") + 0.5) / float(1 << 53)
         # The odds ratio q is kept as q / (1 + q), so that ranks lie between 0 and 1; without a share the rank is last.
         odds = _odds(draw) / F.when(F.col("share") > 0, _odds(F.col("share")))
         return (
             rows.join(sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
             .withColumn("rank", F.coalesce(odds / (1 + odds), F.lit(1.0)))
-            .withColumn("step", F.floor(F.col("rank") * self.steps))
         )
 
-    def place_with_cuts(self, rows: DataFrame) -> DataFrame:
-        """As :meth:`place`, with the source's last step ``cut`` (-1: none) and the words ``gap`` needed in it."""
-        cuts = self.cuts.withColumnRenamed("source", "of").withColumnRenamed("cut", "last")
-        return (
-            self.place(rows).join(cuts, F.col("source").eqNullSafe(F.col("of")), "left")
-            .withColumn("gap", F.col("last.gap")).withColumn("cut", F.coalesce("last.step", F.lit(-1))).drop("of", "last")
-        )
+    def copies(self, size: Column, most_words: Column | None = None) -> Column:
+        """Copies of a placed document of ``size`` words; ``most_words`` is a bound that is faster to find."""
+        limit = F.get(F.filter("runs", lambda run: run["until"] > F.col("rank")), F.lit(0))["size"]
+        fits = size <= limit if most_words is None else (most_words <= limit) | ((limit >= 1) & (size <= limit))
+        extra = F.coalesce(fits, F.lit(False)).cast("int")
+        return F.least(F.col("sure") + extra, F.lit(self.most)).cast("int").alias("copies")
 
-    def copies(self) -> Column:
-        return F.least(F.col("sure") + F.col("extra"), F.lit(self.most)).cast("int").alias("copies")
+
+def _next_run(ranked: DataFrame, state: DataFrame) -> DataFrame:
+    """``state`` after each source has taken documents by rank up to the first that does not fit.
+
+    ``ranked`` has source, rank, step (of ranks) and size.  ``state`` has for each
+    source the words ``gap`` that it still needs, the size ``most`` up to which
+    documents are considered, the rank ``after`` which they are, and ``runs``.
+    Sums by step find the step of that first document, so only that step is sorted.
+    """
+    now = state.where("most >= 1").select(F.col("source").alias("of"), "gap", "most", "after")
+    rows = ranked.join(F.broadcast(now), F.col("source").eqNullSafe(F.col("of"))).where("size <= most AND rank > after")
+    up_to = Window.partitionBy("source").orderBy("step")
+    cuts = (
+        rows.groupBy("source", "step").agg(F.sum("size").alias("words"), F.first("gap").alias("gap"))
+        .withColumn("sum", F.sum("words").over(up_to)).where("sum > gap")
+        .groupBy(F.col("source").alias("cut_of")).agg(F.min(F.struct("step", (F.col("sum") - F.col("words")).alias("before"))).alias("cut"))
+    )
+    # Rows that repeat an id have one rank: all of them fit, or none.
+    stops = (
+        rows.join(F.broadcast(cuts), F.col("source").eqNullSafe(F.col("cut_of")) & (F.col("step") == F.col("cut.step")))
+        .groupBy("source", "rank")
+        .agg(F.sum("size").alias("words"), F.max("size").alias("size"), F.first("gap").alias("gap"), F.first("cut.before").alias("before"))
+        .withColumn("sum", F.col("before") + F.sum("words").over(Window.partitionBy("source").orderBy("rank"))).where("sum > gap")
+        .groupBy(F.col("source").alias("stop_of"))
+        .agg(F.min(F.struct("rank", (F.col("sum") - F.col("words")).alias("taken"), "size")).alias("stop"))
+    )
+    left = F.col("gap") - F.col("stop.taken")
+    run = F.struct(F.coalesce("stop.rank", F.lit(LAST)).alias("until"), F.col("most").alias("size"))
+    return state.join(stops, F.col("source").eqNullSafe(F.col("stop_of")), "left").select(
+        "source", F.coalesce(left, F.lit(0.0)).alias("gap"),
+        F.coalesce(F.least(left, F.col("stop.size") - 1.0), F.lit(0.0)).alias("most"),
+        F.coalesce("stop.rank", F.lit(LAST)).alias("after"),
+        F.when(F.col("most") >= 1, F.concat("runs", F.array(run))).otherwise(F.col("runs")).alias("runs"),
+    )
 
 
 def _plan(sized: DataFrame, weights: tuple[int, ...], most: int, seed: int) -> Mix:
-    spark = sized.sparkSession
-    targets = write_table(source_targets(sized, weights, most), new_run_dir(spark, "mix-targets"))
+    folder = new_run_dir(sized.sparkSession, "mix-plan")
+    plan = Mix(write_table(source_targets(sized, weights, most), f"{folder}/targets"), seed, most)
     # A source's steps, and its documents in one of them, grow with the root of all rows: each fits in a task.
-    plan = Mix(targets, targets, int(sized.count() ** 0.5 / 8) + 1, seed, most)
-    up_to = Window.partitionBy("source").orderBy("step")
-    need = F.col("target") - F.col("sure") * F.col("source_size")
-    plan.cuts = write_table(
-        plan.place(sized).groupBy("source", "step").agg(F.sum("size").alias("words"), F.first(need).alias("need"))
-        .withColumn("gap", F.col("need") - F.sum("words").over(up_to) + F.col("words"))
-        .where("gap >= 0").groupBy("source").agg(F.max(F.struct("step", "gap")).alias("cut")),
-        new_run_dir(spark, "mix-cuts"),
+    steps = int(sized.count() ** 0.5 / 8) + 1
+    ranked = write_table(
+        plan.place(sized).where("size > 0 AND share > 0")
+        .select("source", "rank", F.floor(F.col("rank") * steps).alias("step"), "size"), f"{folder}/ranked",
+    )
+    ratio = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    need = F.col("target") - ratio * F.col("source_size")
+    state = plan.sources.select(
+        "source", need.alias("gap"), need.alias("most"), F.lit(-1.0).alias("after"),
+        F.array().cast("array<struct<until:double,size:double>>").alias("runs"),
+    )
+    number = 0
+    # What no longer fits is larger than what is left, so sizes fall fast from run to run.
+    while not state.where("most >= 1").isEmpty():
+        state = write_table(_next_run(ranked, state), f"{folder}/{number}")
+        number += 1
+    runs = state.select(F.col("source").alias("of"), "runs")
+    plan.sources = write_table(
+        plan.sources.join(runs, F.col("source").eqNullSafe(F.col("of"))).drop("of"), f"{folder}/sources"
     )
     return plan
 
@@ -150,10 +168,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MAX_COP
     """
     sized = _sizes(docs)
     plan = _plan(sized, weights, most, seed)
-    placed = plan.place_with_cuts(sized)
-    decided = placed.where("step <> cut").withColumn("extra", (F.col("step") < F.col("cut")).cast("int"))
-    chosen = decided.unionByName(_fill(placed.where("step = cut")))
-    return chosen.select("doc_id", "source", "size", "source_size", "target", plan.copies())
+    return plan.place(sized).select("doc_id", "source", "size", "source_size", "target", plan.copies(F.col("size")))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,18 +182,13 @@ def repeat_to_targets(
 ) -> DataFrame:
     """The rows of ``docs``, each as often as :func:`mix` takes it.
 
-    Only the few documents in the last step of their source are matched to a
-    decision by id; for all others it follows from their rank, so their texts are
-    not shuffled.  Among those few, rows that repeat an id share the larger number.
+    Whether a document is taken follows from its rank and size, so texts are not
+    shuffled.
     """
-    sized = _sizes(docs)
-    plan = _plan(sized, weights, most, seed)
-    rows = plan.place_with_cuts(docs.select("doc_id", "source", F.struct("*").alias("row")))
-    last = write_table(
-        _fill(plan.place_with_cuts(sized).where("step = cut")).groupBy("doc_id").agg(F.max("extra").alias("extra")),
-        new_run_dir(docs.sparkSession, "mix-last-step"),
-    ).withColumnRenamed("doc_id", "id")
-    decided = rows.where("step <> cut").withColumn("extra", (F.col("step") < F.col("cut")).cast("int"))
-    matched = rows.where("step = cut").join(last, F.col("doc_id").eqNullSafe(F.col("id"))).drop("id")
-    copies = decided.unionByName(matched).select("row", plan.copies()).where("copies > 0")
-    return copies.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    plan = _plan(_sizes(docs), weights, most, seed)
+    rows = plan.place(docs.select("doc_id", "source", F.struct("*").alias("row")))
+    text = F.col("row.text")
+    # Two words need a byte between them.
+    copies = plan.copies(word_count(text), F.coalesce(F.octet_length(text), F.lit(0)) / 2 + 1)
+    taken = rows.select("row", copies).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -142,6 +142,22 @@ def test_mix_meets_targets(spark, docs, empty):
     assert mixing.repeat_to_targets(docs).columns == docs.columns
 
 
+def test_long_documents_leave_no_source_short(spark):
+    r = random.Random(11)
+    # Few of the documents near a source's last rank are short enough to fill what long ones leave.
+    sizes = [r.choice([1, 2, 5, 30, 700, 900]) for _ in range(4000)]
+    rows = [(i, "word " * n, f"s{i % 40 % 13}") for i, n in enumerate(sizes)]
+    corpus = spark.createDataFrame(rows, "doc_id bigint, text string, source string").persist()
+    mixed = mixing.mix(corpus).toPandas()
+    for _, own in mixed.groupby("source"):
+        short = own.target.max() - (own["size"] * own.copies).sum()
+        left_out = own["size"][own.copies <= own.target // own.source_size]
+        assert -1e-6 <= short < max(left_out.min(), 1)
+    repeated = mixing.repeat_to_targets(corpus).groupBy("doc_id").count().toPandas().set_index("doc_id")["count"]
+    copies = mixed.set_index("doc_id").copies
+    assert repeated.to_dict() == copies[copies > 0].to_dict()
+
+
 def test_shards_are_contiguous_and_even(docs, empty):
     rows = sharding.shard(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), shards=5).toPandas().sort_values("doc_id")
     assert rows.shard.is_monotonic_increasing
