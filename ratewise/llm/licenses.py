@@ -1,7 +1,7 @@
 """Known licences by canonical digest.
 
 A text is put into canonical form: lower case, no punctuation, no copyright
-lines, one spelling for equivalent words.  Its digest is then looked up among
+statements, one spelling for equivalent words.  Its digest is then looked up among
 those of known licences.  Whole documents are looked up, and each of their
 lines, which finds notices; a text that only resembles a licence is not found.
 """
@@ -21,15 +21,35 @@ from ratewise.llm.license_texts import EQUIVALENT_WORDS, LICENSE_TEXTS
 from ratewise.llm.texts import slices
 from ratewise.sources.tables import load
 
-_COPYRIGHT = re.compile(r"\W*(copyright|\(c\)|©)\W*(\(c\)|©|\d|copyright|by\b)|all rights reserved\W*$", re.IGNORECASE)
+_COPYRIGHT = re.compile(r"(copyright|\(c\)|©)\W*(\(c\)|©|\d|copyright|by\b|yyyy\b|year\b)|all rights reserved\W*$")
+#: Words with which a licence goes on after a copyright statement on the same line.
+_TERMS = re.compile(
+    r"\b(permission (is hereby granted|to use)|redistribution and use|(this \w+ is )?(licensed|released|distributed) under"
+    r"|everyone is permitted|this program is free software|this software is provided)\b"
+)
 _WORD = re.compile(r"[^\W_]+")
 
 
+def _without_copyright(line: str) -> str:
+    """A lower-case line without copyright statements: empty if it starts with one and no licence text follows."""
+    kept, at = [], 0
+    while found := _COPYRIGHT.search(line, at):
+        terms = _TERMS.search(line, found.end())
+        if not terms:
+            if not _WORD.search("".join(kept) + line[at:found.start()]):
+                return ""
+            break
+        kept.append(line[at:found.start()])
+        at = terms.start()
+    return "".join(kept) + line[at:]
+
+
 def canonical(line: str) -> str:
     """The canonical form of one line; empty for a copyright line."""
-    if _COPYRIGHT.match(line):
-        return ""
-    return " ".join([EQUIVALENT_WORDS.get(word, word) for word in _WORD.findall(line.lower())])
+    line = line.lower()
+    if "copyright" in line or "(c)" in line or "©" in line or "all rights reserved" in line:
+        line = _without_copyright(line)
+    return " ".join([EQUIVALENT_WORDS.get(word, word) for word in _WORD.findall(line)])
 
 
 def digests(text: str) -> list[tuple[int, bytes]]:
@@ -47,7 +67,7 @@ def find_licenses(docs: DataFrame, known: list[tuple[str, str]] = LICENSE_TEXTS)
     and as a line.  Null and empty texts and copyright lines match nothing; rows
     that repeat an id are each reported; an empty table gives an empty result.
     """
-    catalogue = {digests(text)[0][1]: name for name, text in known if digests(text)}
+    catalogue = {found[0][1]: name for name, text in reversed(known) if (found := digests(text))}
     names = docs.sparkSession.createDataFrame(list(catalogue.items()), "digest binary, license string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

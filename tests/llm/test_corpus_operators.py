@@ -10,6 +10,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -336,3 +337,20 @@ def test_licenses_by_canonical_text(spark, docs, empty):
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
     assert sorted(map(tuple, found)) == [(0, 0, "MIT"), (2, 2, "MIT")]
     assert licenses.find_licenses(docs).count() == 0 and licenses.find_licenses(empty).count() == 0
+
+
+def test_licenses_in_their_usual_forms(spark):
+    mit = licenses.LICENSE_TEXTS[0][1]
+    files = Path(licenses.__file__).parent / "known_licenses"
+    texts = {
+        "MIT License\n\nCopyright (c) 2020 Somebody\n\n" + mit: "MIT",
+        "Copyright (c) 2020 Somebody. " + mit.replace("\n", " "): "MIT",
+        "The MIT License (MIT) Copyright (c) 2020 Somebody " + mit.replace("\n", " "): "MIT",
+        "Copyright 2021 Somebody. Licensed under the Mozilla Public License 2.0.": "MPL-2.0",
+        "This project is licensed under the GNU General Public License v2.0": "GPL-2.0-only",
+        **{(files / f"{name}.txt").read_text(): name for name in ("GPL-2.0-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0")},
+        (files / "Apache-2.0.txt").read_text().replace("[yyyy] [name of copyright owner]", "2020 Somebody"): "Apache-2.0",
+        (files / "GPL-3.0-only.txt").read_text().partition("END OF TERMS")[0]: "GPL-3.0-only",
+    }
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).where("line = 0")
+    assert {r.doc_id: r.license for r in found.collect()} == dict(enumerate(texts.values()))
