@@ -1,7 +1,7 @@
 """Preparing text corpora for language-model training.
 
 Each module holds one operator with its general interface and the job that
-applies it to the corpus tables (``documents``, ``labels``, ``embeddings``):
+applies it to the corpus tables (``documents``, ``labels``, ``embeddings``, ``benchmark``):
 
     quality      scores from text statistics (random Fourier features, ridge, isotonic calibration)
     exact_dedup  equal texts, with the most frequent digests settled map-side
@@ -13,6 +13,9 @@ applies it to the corpus tables (``documents``, ``labels``, ``embeddings``):
     lm_scoring   cross-entropy difference of two n-gram models
     toxicity     classifier chain over toxicity categories
     licenses     known licence texts and notices by canonical digest
+    contamination  benchmark passages by a positional inverted index
+    whitening    embeddings on exactly computed principal components of unit variance
+    resampling   documents drawn towards a target distribution, ranked by a radix sort (radix)
 
 ``doc_id`` names a document.  Operators read only the columns they name, so
 further columns never clash with their own.

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Bytes of text that are turned into Python strings at once.
 SLICE_BYTES = 8 << 20
+#: Every byte of UTF-8 as part of a word: A-Z in lower case, other ASCII than letters and digits as a blank.
+_IN_WORDS = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 32 for b in range(256))
 
 
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -49,3 +53,24 @@ def map_texts(
                 )
 
     return docs.select(*carry, "text").mapInArrow(run, schema)
+
+
+def letter_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all ``texts`` (strings) in a row, and how many each text has.
+
+    A-Z are lower-cased; words are runs of ASCII letters, digits and characters
+    beyond ASCII.  A null text has no words, and bytes that are not UTF-8 are
+    kept as they are, so the dictionary holds binary values.
+    """
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    plain = data[int(ends[0]):int(ends[-1])].to_pybytes().translate(_IN_WORDS) if data else b""
+    texts = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(ends - ends[0]), pa.py_buffer(plain))
+    words = pc.ascii_split_whitespace(texts)
+    flat = words.flatten()
+    present = pc.not_equal(flat, "")
+    counts = np.bincount(
+        pc.list_parent_indices(words).to_numpy()[present.to_numpy(zero_copy_only=False)], minlength=len(texts)
+    )
+    return flat.filter(present).cast(pa.large_binary()).dictionary_encode(), counts
