@@ -17,6 +17,7 @@ from ratewise.models.mf import input_key
 from ratewise.models.svd import SvdModel, fit_centered_svd, save_model
 from ratewise.operators import jobs as J
 from ratewise.operators.scoring import top_k_unseen
+from ratewise.operators.similarity import most_shared
 from ratewise.sources import tables
 from ratewise.sources.delimited import read_delimited, write_delimited
 from ratewise.sources.store import output_dir, path_exists, write_table
@@ -91,6 +92,22 @@ CONSTANT_APPLY_SUBMISSION_SQL = "SELECT uid, job_no, CAST(1 AS INTEGER) AS apply
 JOB_ACTION_COLUMNS = ["event_id", "uid", "action", "job_no", "log_date", "source", "logged_at", "received_at"]
 
 
+ALSO_APPLIED_JOBS_SQL = """
+WITH a AS (SELECT DISTINCT uid, job_no FROM job_actions WHERE action = 'applyJob' AND job_no IS NOT NULL),
+size AS (SELECT job_no, count(*) AS n FROM a GROUP BY job_no),
+both_jobs AS (SELECT x.job_no, y.job_no AS other, count(*) AS shared FROM a x JOIN a y ON x.uid = y.uid AND x.job_no <> y.job_no
+              GROUP BY 1, 2),
+ranked AS (SELECT b.*, s.n AS n, o.n AS n_other,
+                  row_number() OVER (PARTITION BY b.job_no ORDER BY shared DESC, o.n, b.other) AS rank
+           FROM both_jobs b JOIN size s ON s.job_no = b.job_no JOIN size o ON o.job_no = b.other),
+titles AS (SELECT job_no, job FROM (SELECT *, row_number() OVER (PARTITION BY job_no ORDER BY updated_at DESC, job DESC) AS r
+                                    FROM job_posts) WHERE r = 1)
+SELECT r.job_no, CAST(rank AS INTEGER) AS rank, other AS similar_job_no, t.job AS similar_job, shared,
+       shared / (n + n_other - shared) AS similarity
+FROM ranked r LEFT JOIN titles t ON t.job_no = r.other WHERE rank <= 10
+"""
+
+
 def action_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged action with its implicit score (unknown actions kept, unscored)."""
     return J.scored_actions(tables.job_actions(spark, tables_dir, "event_id", "uid", "job_no", "action", "source"))
@@ -366,3 +383,21 @@ def svd_apply_pair_scores(
     return read_delimited(spark, path, SCORED_SUBMISSION_SCHEMA, "|")
 
 
+def also_applied_jobs(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
+    """The jobs that a job's applicants most often applied for too, with titles and the share of applicants in common."""
+    out = output_dir(spark, "also_applied_jobs", out_dir)
+    actions = tables.job_actions(spark, tables_dir, "uid", "job_no", "action")
+    applied = write_table(
+        actions.where((F.col("action") == "applyJob") & F.col("job_no").isNotNull()).select("uid", "job_no").distinct(),
+        f"{out}/applications",
+    )
+    found = most_shared(applied, k).withColumnRenamed("job_no", "own").withColumnRenamed("other", "job_no")
+    titled = J.attach_latest_title(found, tables.job_posts(spark, tables_dir, "job_no", "job", "updated_at"))
+    either = F.col("users") + F.col("other_users") - F.col("shared")
+    return write_table(
+        titled.select(
+            F.col("own").alias("job_no"), "rank", F.col("job_no").alias("similar_job_no"), F.col("job").alias("similar_job"),
+            "shared", (F.col("shared") / either).alias("similarity"),
+        ),
+        f"{out}/similar_jobs",
+    )
