@@ -50,7 +50,9 @@ def merge_daily_batches(spark: SparkSession, actions: DataFrame, out_dir: str) -
         F.to_date("received_at").alias("day"), *PAIR, "event_id", "logged_at", "action"
     )
     version = last_version(spark, out)
-    merged = spark.read.parquet(f"{out}/days").drop("version") if version else None
+    merged = (
+        spark.read.parquet(f"{out}/days").where(F.col("version") <= version).drop("version") if version else None
+    )  # a run that stopped while it wrote its days has left some without committing them
     pending = write_table(pending_days(rows, merged), f"{out}/pending/version={version + 1}")
     if pending.isEmpty():
         return current_target(spark, out, version)
