@@ -215,10 +215,11 @@ def _partial_equations(dim: int, flush_ids: int = 100_000):
     return run
 
 
-def _combine_and_solve(reg: float, dim: int):
+def _combine_and_solve(reg: float, dim: int, ridge: float = 0.0):
     """Sum the partials of each id (all in this task after the shuffle) and solve its ridge system.
 
-    Partials are added up as they come in, so a task holds about one row for each id, not for each partial.
+    ``reg`` penalises the factors by row, ``ridge`` factors and bias once; without
+    either, a least-squares solution is taken.  Partials are added up as they come in, so a task holds about one row for each id, not for each partial.
     """
     m = dim + 1
     width = m * m + m
@@ -245,8 +246,13 @@ def _combine_and_solve(reg: float, dim: int):
             a = chunk[:, : m * m].reshape(-1, m, m)
             rhs = chunk[:, m * m :]
             n = a[:, dim, dim]
-            a = a + reg * n[:, None, None] * penalty[None, :, :]
-            sol = np.linalg.solve(a, rhs[..., None])[..., 0]
+            a = a + reg * n[:, None, None] * penalty[None, :, :] + ridge * np.eye(m)
+            if reg or ridge:
+                sol = np.linalg.solve(a, rhs[..., None])[..., 0]
+            else:
+                scale = 1 / np.sqrt(np.maximum(np.einsum("nii->ni", a), 1e-300))  # columns of very unlike size stay apart
+                inverse = np.linalg.pinv(a * scale[:, :, None] * scale[:, None, :], rcond=1e-12, hermitian=True)
+                sol = (inverse @ (rhs * scale)[..., None])[..., 0] * scale
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rid[lo : lo + 10_000], type=pa.int64()), pa.array(sol[:, dim]), lists(sol[:, :dim])],
                 ["id", "bias", "factors"],
@@ -255,22 +261,26 @@ def _combine_and_solve(reg: float, dim: int):
     return run
 
 
-def solve_side(rows: DataFrame, side_key: str, other: DataFrame, other_key: str, b0: float, dim: int,
-               reg: float) -> DataFrame:
-    """Exact ridge update of one side's (factors, bias) with the other side fixed.
+def solve_by_id(rows: DataFrame, dim: int, reg: float = 0.0, ridge: float = 0.0) -> DataFrame:
+    """Fit ``_y`` by ``bias + factors . _of`` for each ``id`` of ``rows``.
 
-    Rows are joined to the other side's parameters, partial normal equations
-    are formed per task, shuffled by id (a few rows per id and task), summed
-    and solved.  Both Python steps exchange Arrow batches directly.
+    Partial normal equations are formed per task, shuffled by id (a few rows per
+    id and task), summed and solved.  Both Python steps exchange Arrow batches directly.
     """
+    partials = rows.select("id", "_of", "_y").mapInArrow(_partial_equations(dim), PARTIAL_SCHEMA)
+    return partials.repartition("id").mapInArrow(_combine_and_solve(reg, dim, ridge), FACTOR_SCHEMA)
+
+
+def solve_side(rows: DataFrame, side_key: str, other: DataFrame, other_key: str, b0: float, dim: int,
+               reg: float) -> DataFrame:
+    """Exact ridge update of one side's (factors, bias) with the other side fixed."""
     o = other.select(F.col("id").alias(other_key), F.col("bias").alias("_ob"), F.col("factors").alias("_of"))
     joined = rows.join(o, other_key, "left").select(
         F.col(side_key).alias("id"),
         "_of",
         (F.col("rating") - F.lit(b0) - F.coalesce(F.col("_ob"), F.lit(0.0))).alias("_y"),
     )
-    partials = joined.mapInArrow(_partial_equations(dim), PARTIAL_SCHEMA)
-    return partials.repartition("id").mapInArrow(_combine_and_solve(reg, dim), FACTOR_SCHEMA)
+    return solve_by_id(joined, dim, reg)
 
 
 def input_key(rows: DataFrame, *parameters) -> str:

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.models import fm
+from ratewise.models.mf import input_key
 from ratewise.operators import genres as G
 from ratewise.operators import sampling as S
 from ratewise.operators.ranking import top_k_per_group
 from ratewise.plans.movies import keep_top_raters, written_cohort
+from ratewise.session import workspace
 from ratewise.sources import tables
-from ratewise.sources.store import output_dir, write_table
+from ratewise.sources.store import output_dir, path_exists, write_table
 
 FEATURE_VOCABULARY_SQL = """
 WITH x AS (SELECT r.user_id, r.movie_id, unnest(string_split(m.genres, '|')) AS genre
@@ -93,24 +95,32 @@ def fm_train(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n
 
 
 def fit_cohort_model(spark: SparkSession, tables_dir: str, out: str, n_users: int = 10, rank: int = 7,
-                     test_fraction: float = 0.2, seed: int = 13575) -> tuple[fm.FmModel, DataFrame]:
-    """Vocabulary, 80/20 split by (user, movie), fit on train, test MSE; all written under ``out``."""
+                     test_fraction: float = 0.2, seed: int = 13575, ridge: float = 10.0) -> tuple[fm.FmModel, DataFrame]:
+    """Vocabulary, 80/20 split by (user, movie), fit on train, test MSE; all written under ``out``.
+
+    The fit is kept in the session's work folder under a name made from the rows and
+    parameters, so jobs that need the same model fit it once.
+    """
     rows = write_table(keep_top_raters(spark, tables_dir, n_users), f"{out}/cohort_rows")
-    vocab = write_table(fm.vocabulary(rows), f"{out}/vocabulary")
-    encoded = fm.one_hot_rows(rows, vocab)
-    split = write_table(S.holdout_split(encoded, ["user_id", "movie_id"], test_fraction, seed), f"{out}/split")
-    # Gradient descent generalises better than Adam on the held-out pairs (see fm.fit).
-    model = fm.fit(split.where(F.col("split") == "train"), vocab, rank, step_size=1.0, max_iter=200, solver="gd")
-    weights = write_table(model.table(), f"{out}/weights")
-    model = fm.FmModel(model.intercept, weights.where("feature_idx >= 0"), rank)
-    test = fm.score(split.where(F.col("split") == "test"), model.weights, model.intercept, rank)
-    err = F.col("score") - F.col("label")
-    test.agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.avg(err * err).alias("test_mse"),
-        F.var_pop("label").alias("test_variance"),
-    ).write.mode("overwrite").parquet(f"{out}/test_mse")
-    return model, rows
+    saved = f"{workspace(spark)}/ratewise-models/fm-{input_key(rows, rank, test_fraction, seed, ridge)}"
+    if not path_exists(spark, f"{saved}/test_mse/_SUCCESS"):
+        vocab = write_table(fm.vocabulary(rows), f"{saved}/vocabulary")
+        encoded = fm.one_hot_rows(rows, vocab)
+        split = write_table(S.holdout_split(encoded, ["user_id", "movie_id"], test_fraction, seed), f"{saved}/split")
+        model = fm.fit(split.where(F.col("split") == "train"), vocab, rank, ridge=ridge, seed=seed)
+        weights = write_table(model.table(), f"{saved}/weights")
+        test = fm.score(split.where(F.col("split") == "test"), weights.where("feature_idx >= 0"), model.intercept, rank)
+        err = F.col("score") - F.col("label")
+        test.agg(
+            F.count(F.lit(1)).alias("n_test"),
+            F.avg(err * err).alias("test_mse"),
+            F.var_pop("label").alias("test_variance"),
+        ).write.mode("overwrite").parquet(f"{saved}/test_mse")
+    for name in ("vocabulary", "weights", "test_mse"):
+        write_table(spark.read.parquet(f"{saved}/{name}"), f"{out}/{name}")
+    weights = spark.read.parquet(f"{out}/weights")
+    intercept = weights.where("feature_idx = -1").first().w
+    return fm.FmModel(intercept, weights.where("feature_idx >= 0"), rank), rows
 
 
 def fm_genre_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n_users: int = 10,

@@ -188,20 +188,80 @@ def test_fm_context_mean_prefers_single_genre_movie(spark):
     assert mean[100] == (pytest.approx(4.95), 2) and mean[200][0] > mean[100][0]
 
 
-def test_fm_table_scoring_matches_mllib(spark):
-    rows = spark.createDataFrame(
-        [(u, m, g, float((u * 7 + m * 3) % 5 + 1)) for u in range(1, 6) for m in range(1, 9) for g in ("A", "B")
-         if (u + m) % 3],
-        "user_id bigint, movie_id bigint, genre string, rating double",
-    )
+def _fm_rows(spark):
+    r = np.random.default_rng(4)
+    rows = [(u, m, g, float(r.integers(1, 6))) for u in range(1, 6) for m in range(1, 9) for g in ("A", "B") if (u + m) % 3]
+    return spark.createDataFrame(rows, "user_id bigint, movie_id bigint, genre string, rating double")
+
+
+def _fm_score(weights, intercept, active):
+    w, v = ([np.array(weights[i][k]) for i in active] for k in (0, 1))
+    return intercept + sum(w) + v[0] @ v[1] + v[0] @ v[2] + v[1] @ v[2]
+
+
+def test_fm_fit_leaves_no_gain_for_any_single_feature(spark):
+    rows = _fm_rows(spark)
     vocab = fm.vocabulary(rows)
     encoded = fm.one_hot_rows(rows, vocab)
-    model = fm.fit(encoded, vocab, rank=3, max_iter=20)
-    ours = fm.score(encoded, model.weights, model.intercept, 3)
-    assert ours.where(F.col("score").isNull()).count() == 0
-    sizes = fm.block_sizes(vocab)
-    assert sum(sizes.values()) == vocab.count() == 5 + 2 + 8
-    assert all(len(r.active) == 3 for r in encoded.collect())
+    assert vocab.count() == 5 + 2 + 8 and all(len(r.active) == 3 for r in encoded.collect())
+    errors = []
+    for ridge, sweeps in ((0.0, 1), (0.0, 8), (2.0, 8)):
+        model = fm.fit(encoded, vocab, rank=2, sweeps=sweeps, ridge=ridge)
+        weights = {r.feature_idx: (r.w, r.v) for r in model.weights.collect()}
+        scored = fm.score(encoded, model.weights, model.intercept, 2).collect()
+        assert all(r.score == pytest.approx(_fm_score(weights, model.intercept, r.active)) for r in scored)
+        errors.append(sum((r.score - r.label) ** 2 for r in scored))
+        # The users are solved last: each one's weights are the best for the others' as they are.
+        for user in {r.active[2] for r in scored}:
+            own = [r for r in scored if r.active[2] == user]
+            x = np.array([[*np.add(weights[r.active[0]][1], weights[r.active[1]][1]), 1.0] for r in own])
+            found = np.array([*weights[user][1], weights[user][0]])
+            rest = np.array([r.label - r.score for r in own])
+            assert np.allclose(x.T @ rest, ridge * found, atol=1e-6)
+    assert errors[1] < min(errors[0], errors[2])
+
+
+def test_fm_jobs_rank_by_the_saved_weights(spark, small_tables, out_dir):
+    from ratewise.plans import fm_jobs
+
+    recs = fm_jobs.fm_genre_recommendations(spark, small_tables, f"{out_dir}/genre").toPandas()
+    donor = fm_jobs.fm_donor_recommendations(spark, small_tables, f"{out_dir}/donor").toPandas()
+    table = {r.name: (r.w, r.v) for r in spark.read.parquet(f"{out_dir}/genre/weights").collect()}
+    assert table == {r.name: (r.w, r.v) for r in spark.read.parquet(f"{out_dir}/donor/weights").collect()}
+    intercept = table.pop("_intercept")[0]
+    unknown = (0.0, [0.0] * 7)
+    rows = spark.read.parquet(f"{out_dir}/genre/cohort_rows").toPandas()
+    movies = spark.read.parquet(f"{small_tables}/movies.parquet").toPandas().set_index("movie_id")
+    seen = {u: set(g.movie_id) for u, g in rows.groupby("user_id")}
+
+    def score(user, movie, genres):
+        names = [(f"movieid_{movie}", f"genres_{g}", f"_userid_{user}") for g in genres]
+        return np.mean([_fm_score([table.get(n, unknown) for n in three], intercept, (0, 1, 2)) for three in names])
+
+    def same_list(got, scores):
+        want = sorted(((s, m) for m, s in scores.items()), reverse=True)[:50]
+        got = got.sort_values("rank")
+        assert list(got["rank"]) == list(range(1, len(want) + 1))
+        assert np.allclose(got.score, [s for s, _ in want], atol=1e-9)
+        assert all(scores[m] == pytest.approx(s, abs=1e-9) for m, s in zip(got.movie_id, got.score))
+        assert list(got.title) == list(movies.title[got.movie_id])
+
+    for user in seen:
+        others = set().union(*(s for u, s in seen.items() if u != user)) - seen[user]
+        same_list(recs[recs.user_id == user], {m: score(user, m, movies.genres[m].split("|")) for m in others})
+    target, source = rows.groupby("user_id").size().reset_index(name="n").sort_values(["n", "user_id"], ascending=[False, True]).user_id[:2]
+    unseen = sorted(set().union(*seen.values()) - seen[target])[1:1000]
+    genres = rows[(rows.user_id == source) & rows.movie_id.isin(unseen)].groupby("movie_id").genre.unique()
+    assert set(donor.user_id) == {target}
+    same_list(donor, {m: score(target, m, g) for m, g in genres.items()})
+
+
+def test_list_comparison(spark):
+    from ratewise.plans.fm_jobs import compare_lists
+
+    one = spark.createDataFrame([(1, 10), (1, 11), (1, 11), (2, 10), (3, 5)], "user_id bigint, movie_id bigint")
+    two = spark.createDataFrame([(1, 11), (1, 12), (1, 13), (2, 9)], "user_id bigint, movie_id bigint")
+    assert sorted(map(tuple, compare_lists(one, two).collect())) == [(1, 2, 3, 1, 0.25), (2, 1, 1, 0, 0.0)]
 
 
 def test_validation_curve_resumes(spark, small_tables, out_dir):

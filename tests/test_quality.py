@@ -63,12 +63,9 @@ def test_fm_quality(spark, medium_tables, out_dir):
     fm_jobs.fm_train(spark, medium_tables, f"{out_dir}/train")
     train = spark.read.parquet(f"{out_dir}/train/training_mse").first()
     assert train.mse < train.label_variance
-    from pyspark.ml.regression import LinearRegression
-
-    from ratewise.models import fm
-
-    encoded = spark.read.parquet(f"{out_dir}/train/one_hot_rows")
-    vocab = spark.read.parquet(f"{out_dir}/train/vocabulary")
-    data = fm.sparse_features(encoded, fm.block_sizes(vocab))
-    linear = LinearRegression(regParam=0.0, solver="l-bfgs", maxIter=500, tol=1e-9).fit(data)
-    assert train.mse < linear.summary.meanSquaredError + 0.01
+    encoded = spark.read.parquet(f"{out_dir}/train/one_hot_rows").toPandas()
+    one_hot = np.zeros((len(encoded), 1 + max(max(a) for a in encoded.active)))
+    for row, active in enumerate(encoded.active):
+        one_hot[row, active] = 1.0
+    best = np.linalg.lstsq(one_hot, encoded.label, rcond=None)[0]
+    assert train.mse < ((one_hot @ best - encoded.label) ** 2).mean() + 0.01
