@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratewise.llm.texts import map_texts
+from ratewise.llm.texts import map_texts, text_bytes, with_row_keys
 from ratewise.session import new_run_dir
 from ratewise.sources.store import write_table
 from ratewise.sources.tables import load
@@ -29,7 +29,7 @@ HEAVY = 1000
 
 def text_digest(text: str) -> bytes:
     """SHA-256 of the text in UTF-8 with A-Z (no other letters) lower-cased."""
-    return hashlib.sha256(text.encode("utf-8", "replace").lower()).digest()
+    return hashlib.sha256(text_bytes(text).lower()).digest()
 
 
 def _prune(counts: Counter, keep: int) -> Counter:
@@ -59,20 +59,25 @@ def frequent_candidates(digests: DataFrame, keep: int = HEAVY) -> list[bytes]:
     return [bytes(d) for d in _prune(Counter({r.digest: r.n for r in top}), keep)]
 
 
-def resolve(docs: DataFrame) -> DataFrame:
+def resolve(docs: DataFrame, key: str | None = None) -> DataFrame:
     """Which row of each group of equal texts stays.
 
     Returns a row for each row of ``docs``: doc_id, keep_id (largest id of the
-    group), group_size, kept, text_sha256.  A null text equals the empty one; a
-    null id never wins unless its whole group has none; rows that repeat an id
-    and its text are all marked alike.  An empty table gives an empty result.
+    group), group_size, kept, text_sha256, and the column ``key`` if one is named that
+    differs in every row.  A null text equals the empty one; a null id never wins
+    unless its whole group has none; of rows that repeat an id and its text one at
+    most stays.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
+    number = key or "row_key"
+    rows = docs if key else docs.select("doc_id", "text", F.monotonically_increasing_id().alias(number))
     digests = write_table(
-        map_texts(docs, lambda text: (text_digest(text),), [("digest", pa.binary(), T.BinaryType())]),
+        map_texts(
+            rows, lambda text: (text_digest(text),), [("digest", pa.binary(), T.BinaryType())], carry=("doc_id", number)
+        ),
         new_run_dir(spark, "text-digests"),
     )
-    winner = (F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    winner = (F.max(F.struct("doc_id", number)).alias("winner"), F.count(F.lit(1)).alias("group_size"))
     candidates = spark.createDataFrame([(d,) for d in frequent_candidates(digests)], "digest binary")
     verified = (
         digests.join(F.broadcast(candidates), "digest").groupBy("digest").agg(*winner)
@@ -84,9 +89,9 @@ def resolve(docs: DataFrame) -> DataFrame:
         rest.join(rest.groupBy("digest").agg(*winner), "digest")
     )
     return settled.select(
-        "doc_id", "keep_id", "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"),
+        "doc_id", F.col("winner.doc_id").alias("keep_id"), "group_size",
+        (F.col(number) == F.col(f"winner.{number}")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"), *([key] if key else []),
     )
 
 
@@ -96,9 +101,9 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, unchanged; rows without an id stay."""
+    """One row of ``docs`` for each different text, unchanged."""
+    keyed, key = with_row_keys(docs)
     dropped = write_table(
-        resolve(docs).where("not kept and doc_id is not null").select("doc_id").distinct(),
-        new_run_dir(docs.sparkSession, "exact-duplicates-dropped"),
+        resolve(keyed, key).where("not kept").select(key), new_run_dir(docs.sparkSession, "exact-duplicates-dropped")
     )
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return keyed.join(dropped, key, "left_anti").select(*docs.columns)

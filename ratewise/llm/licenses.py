@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from xxhash import xxh3_128_digest
 
 from ratewise.llm.license_texts import EQUIVALENT_WORDS, LICENSE_TEXTS
-from ratewise.llm.texts import slices
+from ratewise.llm.texts import slices, strings, text_bytes
 from ratewise.sources.tables import load
 
 _COPYRIGHT = re.compile(r"(copyright|\(c\)|©)\W*(\(c\)|©|\d|copyright|by\b|yyyy\b|year\b)|all rights reserved\W*$")
@@ -56,7 +56,7 @@ def digests(text: str) -> list[tuple[int, bytes]]:
     """Digests of the whole text (line 0) and of its lines (from 1); lines without words have none."""
     lines = [(number, form) for number, line in enumerate(text.split("\n"), 1) if (form := canonical(line))]
     whole = [(0, " ".join(form for _, form in lines))] if lines else []
-    return [(number, xxh3_128_digest(form.encode("utf-8", "replace"))) for number, form in whole + lines]
+    return [(number, xxh3_128_digest(text_bytes(form))) for number, form in whole + lines]
 
 
 def find_licenses(docs: DataFrame, known: list[tuple[str, str]] = LICENSE_TEXTS) -> DataFrame:
@@ -73,7 +73,7 @@ def find_licenses(docs: DataFrame, known: list[tuple[str, str]] = LICENSE_TEXTS)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch):
-                found = [(row, *d) for row, text in enumerate(piece.column("text").to_pylist()) for d in digests(text or "")]
+                found = [(row, *d) for row, text in enumerate(strings(piece.column("text"))) for d in digests(text)]
                 rows, lines, hashes = zip(*found, strict=True) if found else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(lines, pa.int32()),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from ratewise.llm.texts import slices
+from ratewise.llm.texts import slices, strings
 from ratewise.sources.tables import load
 
 SEQUENCE_TOKENS = 2048
@@ -155,8 +155,8 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS)
         for batch in batches:
             for piece in slices(batch):
                 done = 0
-                for row, text in enumerate(piece.column("text").to_pylist()):
-                    encoded.append(words.encode(text or "") + end)
+                for row, text in enumerate(strings(piece.column("text"), "replace")):
+                    encoded.append(words.encode(text) + end)
                     tokens += len(encoded[-1]) // 4
                     if tokens >= BLOCK_TOKENS:
                         names.append(piece.column("doc_id").slice(done, row + 1 - done))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratewise.llm.texts import map_texts
+from ratewise.llm.texts import map_texts, text_bytes, with_row_keys
 from ratewise.session import new_run_dir
 from ratewise.sources.store import write_table
 from ratewise.sources.tables import load
@@ -56,7 +56,7 @@ def text_statistics(text: str) -> list[float]:
     words = text.split()
     if not words:
         return [0.0] * len(STATISTICS)
-    raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+    raw = np.frombuffer(text_bytes(text), np.uint8)
     shares = np.bincount(raw, minlength=256) @ _CLASS_MATRIX / len(raw)
     lengths = np.fromiter(map(len, words), np.float64, len(words))
     lines = [line for line in text.split("\n") if line]
@@ -73,11 +73,11 @@ def text_statistics(text: str) -> list[float]:
     ]
 
 
-def document_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``stats`` (the values of ``STATISTICS``), one row for each row of ``docs``."""
+def document_statistics(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``carry`` columns and ``stats`` (the values of ``STATISTICS``), one row for each row of ``docs``."""
     return map_texts(
         docs, lambda text: (text_statistics(text),),
-        [("stats", pa.list_(pa.float64()), T.ArrayType(T.DoubleType()))],
+        [("stats", pa.list_(pa.float64()), T.ArrayType(T.DoubleType()))], carry,
     )
 
 
@@ -212,28 +212,30 @@ def fit(stats: DataFrame, labels: DataFrame, label: str = "quality") -> QualityM
 
 
 def score(stats: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every row of ``stats``."""
+    """``score`` (0 to 1) of every row of ``stats``, with its other columns."""
+    others = [field for field in stats.schema if field.name != "stats"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(model.probability(_matrix(batch)))], ["doc_id", "score"]
+                [*(batch.column(field.name) for field in others), pa.array(model.probability(_matrix(batch)))], schema.names
             )
 
-    return stats.mapInArrow(run, T.StructType([stats.schema["doc_id"], T.StructField("score", T.DoubleType())]))
+    schema = T.StructType([*others, T.StructField("score", T.DoubleType())])
+    return stats.mapInArrow(run, schema)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Quality of every row of ``docs``: doc_id, held_out, score (0 to 1) and predicted (0 or 1).
+def score_quality(docs: DataFrame, labels: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Quality of every row of ``docs``: the ``carry`` columns, held_out, score (0 to 1) and predicted (0 or 1).
 
     The model learns from labelled rows outside fold 0 (``held_out`` marks fold
     0) and sees nothing but the text.  Null and empty texts are scored by their
     all-zero statistics; a row without an id is scored and never held out.  An
     empty table gives an empty result.
     """
-    stats = write_table(document_statistics(docs), new_run_dir(docs.sparkSession, "quality-statistics"))
+    stats = write_table(document_statistics(docs, carry), new_run_dir(docs.sparkSession, "quality-statistics"))
     return score(stats, fit(stats, labels)).select(
-        "doc_id",
+        *carry,
         F.coalesce(fold(F.col("doc_id")) == 0, F.lit(False)).alias("held_out"),
         "score",
         (F.col("score") >= ACCEPT_FROM).cast("int").alias("predicted"),
@@ -246,9 +248,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the quality model accepts, unchanged; rows without an id stay."""
-    decided = write_table(
-        score_quality(docs, labels).where("predicted = 0 and doc_id is not null").select("doc_id").distinct(),
+    """The rows of ``docs`` that the quality model accepts, unchanged."""
+    keyed, key = with_row_keys(docs)
+    rejected = write_table(
+        score_quality(keyed, labels, ("doc_id", key)).where("predicted = 0").select(key),
         new_run_dir(docs.sparkSession, "quality-rejected"),
     )
-    return docs.join(decided, "doc_id", "left_anti").select(*docs.columns)
+    return keyed.join(rejected, key, "left_anti").select(*docs.columns)

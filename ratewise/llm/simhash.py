@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
 from ratewise.llm.components import connected_components
-from ratewise.llm.texts import map_texts
+from ratewise.llm.texts import map_texts, text_bytes, with_row_keys
 from ratewise.session import new_run_dir
 from ratewise.sources.store import write_table
 from ratewise.sources.tables import load
@@ -38,7 +38,7 @@ def fingerprint(text: str, shingle: int = SHINGLE_WORDS) -> int:
     A-Z are lower-cased and words end at ASCII white space.  Repeated shingles
     count each time; a text of fewer words is one shingle, one of none gives 0.
     """
-    words = text.encode("utf-8", "replace").lower().split()
+    words = text_bytes(text).lower().split()
     if not words:
         return 0
     count = max(len(words) - shingle + 1, 1)
@@ -125,35 +125,43 @@ def near_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE, tile: int
     )
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE, key: str | None = None
+) -> DataFrame:
     """Fingerprint and component of every row of ``docs``.
 
     Returns doc_id, fingerprint (16 hex digits) and component_id, the smallest
-    id that can be reached over links of at most ``distance`` differing bits.
+    id that can be reached over links of at most ``distance`` differing bits; if
+    ``key`` names a column that differs in every row, also that column and ``kept``,
+    which is true for one row of each component, of the smallest id.
     Null and empty texts have fingerprint 0 and are linked like any other; an
     id that is null is never the component's; repeated rows each get a row.
     """
     spark = docs.sparkSession
+    carry = ("doc_id", key) if key else ("doc_id",)
     marked = write_table(
-        map_texts(docs, lambda text: (fingerprint(text, shingle),), [("fingerprint", pa.int64(), T.LongType())]),
+        map_texts(docs, lambda text: (fingerprint(text, shingle),), [("fingerprint", pa.int64(), T.LongType())], carry),
         new_run_dir(spark, "fingerprints"),
     )
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), *carry)  # rows without an id come last
     distinct = write_table(
-        marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), new_run_dir(spark, "fingerprints-distinct")
+        marked.groupBy("fingerprint").agg(F.min(own).alias("first")), new_run_dir(spark, "fingerprints-distinct")
     )
     roots = connected_components(near_links(distinct.select("fingerprint"), distance))
     rooted = write_table(
         distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .select("fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root")),
+        .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")),
         new_run_dir(spark, "fingerprints-rooted"),
     )
     components = write_table(
-        rooted.join(rooted.groupBy("root").agg(F.min("least_id").alias("component_id")), "root")
-        .select("fingerprint", "component_id"),
+        rooted.join(rooted.groupBy("root").agg(F.min("first").alias("least")), "root")
+        .select("fingerprint", "least"),
         new_run_dir(spark, "fingerprints-components"),
     )
     return marked.join(components, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+        F.col("least.doc_id").alias("component_id"),
+        *([key, (F.col(key) == F.col(f"least.{key}")).alias("kept")] if key else []),
     )
 
 
@@ -163,9 +171,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each component, the one with the smallest id; rows without an id stay."""
+    """One row of ``docs`` for each component, of its smallest id, unchanged."""
+    keyed, key = with_row_keys(docs)
     dropped = write_table(
-        near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct(),
-        new_run_dir(docs.sparkSession, "near-duplicates-dropped"),
+        near_duplicates(keyed, key=key).where("not kept").select(key), new_run_dir(docs.sparkSession, "near-duplicates-dropped")
     )
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return keyed.join(dropped, key, "left_anti").select(*docs.columns)

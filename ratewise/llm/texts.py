@@ -8,8 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratewise.session import new_run_dir
+from ratewise.sources.store import write_table
+
 #: Bytes of text that are turned into Python strings at once.
 SLICE_BYTES = 8 << 20
 #: Every byte of UTF-8 as part of a word: A-Z in lower case, other ASCII than letters and digits as a blank.
@@ -29,6 +33,33 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
     pa.default_memory_pool().release_unused()
 
 
+def strings(texts: pa.Array, errors: str = "surrogateescape") -> list[str]:
+    """``texts`` as Python strings, null as the empty one.
+
+    Bytes that are not UTF-8 become lone surrogates, from which :func:`text_bytes` gets
+    them back; ``errors="replace"`` puts replacement characters instead.
+    """
+    return [text.decode("utf-8", errors) if text else "" for text in texts.cast(pa.binary()).to_pylist()]
+
+
+def text_bytes(text: str) -> bytes:
+    """The bytes that a string of :func:`strings` stands for."""
+    return text.encode("utf-8", "surrogateescape")
+
+
+def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with one more column that differs in every row, and its name.
+
+    Ids may be null or repeated, so decisions about rows are joined on this column.
+    The rows are written, which keeps their keys the same whenever they are read.
+    """
+    name = "row_key"
+    while name in {c.lower() for c in docs.columns}:
+        name += "_"
+    keyed = docs.withColumn(name, F.monotonically_increasing_id())
+    return write_table(keyed, new_run_dir(docs.sparkSession, "keyed-documents")), name
+
+
 def map_texts(
     docs: DataFrame,
     function: Callable[[str], tuple],
@@ -45,7 +76,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch):
-                values = [function(text or "") for text in piece.column("text").to_pylist()]
+                values = [function(text) for text in strings(piece.column("text"))]
                 columns = list(zip(*values, strict=True)) or [()] * len(results)
                 arrays = [pa.array(c, kind) for c, (_, kind, _) in zip(columns, results, strict=True)]
                 yield pa.RecordBatch.from_arrays(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratewise.llm.texts import map_texts, slices
+from ratewise.llm.texts import map_texts, slices, strings
 from ratewise.session import new_run_dir
 from ratewise.sources.store import write_table
 from ratewise.sources.tables import load
@@ -55,8 +55,8 @@ def telling_stems(marked: DataFrame, categories: list[str], count: int = FEATURE
             for piece in slices(batch):
                 kinds = [Counter() for _ in range(rows)]
                 flags = [piece.column(c).to_pylist() for c in categories]
-                for i, text in enumerate(piece.column("text").to_pylist()):
-                    present = stems(text or "").keys()
+                for i, text in enumerate(strings(piece.column("text"))):
+                    present = stems(text).keys()
                     kinds[0].update(present)
                     for kind, flag in zip(kinds[1:], flags, strict=True):
                         if flag[i]:
@@ -180,8 +180,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str]) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch):
-                texts = piece.column("text").to_pylist()
-                x = np.array([stem_features(t or "", numbers) for t in texts], np.float32).reshape(len(texts), len(numbers))
+                texts = strings(piece.column("text"))
+                x = np.array([stem_features(t, numbers) for t in texts], np.float32).reshape(len(texts), len(numbers))
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id"), *map(pa.array, predict_chain(x, chain).T.astype(float))],
                     ["doc_id", *categories],
@@ -193,10 +193,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str]) ->
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each document of the corpus is toxic, and whether it is toxic spam (toxic and of low quality)."""
+    """Whether each document of the corpus is toxic, by a chain that first predicts whether it is toxic spam.
+
+    Spam means toxic and of low quality; its probability is one of the signs by which
+    the last model decides.
+    """
     labels = load(spark, tables_dir, "labels").select(
-        "doc_id", F.col("toxic").alias("toxic_score"),
-        ((F.col("toxic") == 1) & (F.col("quality") == 0)).cast("int").alias("toxic_spam_score"),
+        "doc_id", ((F.col("toxic") == 1) & (F.col("quality") == 0)).cast("int").alias("toxic_spam_score"),
+        F.col("toxic").alias("toxic_score"),
     )
-    scored = score_toxicity(load(spark, tables_dir, "documents"), labels, ["toxic_score", "toxic_spam_score"])
+    scored = score_toxicity(load(spark, tables_dir, "documents"), labels, ["toxic_spam_score", "toxic_score"])
     return scored.select("*", (F.col("toxic_score") >= TOXIC_FROM).alias("toxic"))

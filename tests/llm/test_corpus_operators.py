@@ -354,3 +354,38 @@ def test_licenses_in_their_usual_forms(spark):
     }
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).where("line = 0")
     assert {r.doc_id: r.license for r in found.collect()} == dict(enumerate(texts.values()))
+
+
+@pytest.fixture(scope="module")
+def odd_rows(spark):
+    """Made-up rows that share an id or have none, whole repeats, and texts with bytes that are not UTF-8."""
+    return spark.sql("""
+        select doc_id, cast(unhex(bytes) as string) text, source, row_key from values
+            (1L, hex('one text of its own for the tests'), 's', 1), (1L, hex('a copied text with a few words more'), 's', 2),
+            (9L, hex('a copied text with a few words more'), 's', 3), (4L, hex('twice the very same row in here'), 's', 4),
+            (4L, hex('twice the very same row in here'), 's', 4), (null, hex('nameless twins are two rows'), 's', 5),
+            (null, hex('nameless twins are two rows'), 's', 5), (6L, '61FF62', 's', 6), (7L, '61FE62', null, 7)
+            as rows(doc_id, bytes, source, row_key)
+    """)
+
+
+@pytest.mark.parametrize("operator", [exact_dedup, simhash])
+def test_dedup_keeps_one_row_of_each_group(odd_rows, operator):
+    kept = operator.keep_one_of_each(odd_rows)
+    assert kept.columns == odd_rows.columns
+    texts = [bytes(r[0]) for r in kept.select(F.col("text").cast("binary")).collect()]
+    assert len(texts) == len(set(texts))
+    assert set(texts) == {bytes(r[0]) for r in odd_rows.select(F.col("text").cast("binary")).collect()}
+    copied = [r.doc_id for r in kept.collect() if r.row_key in (2, 3)]
+    assert copied == ([9] if operator is exact_dedup else [1])
+
+
+def test_broken_text_is_read_by_every_operator(spark, odd_rows):
+    labels = spark.createDataFrame([(1, 1, 0), (9, 0, 1), (6, 1, 1)], LABELS)
+    assert quality.score_quality(odd_rows, labels).count() == 9
+    assert quality.keep_good(odd_rows, labels).columns == odd_rows.columns
+    assert toxicity.score_toxicity(odd_rows, labels, ["quality", "toxic"]).count() == 9
+    assert licenses.find_licenses(odd_rows).count() == 0
+    packed = packing.pack(odd_rows, packing.default_tokenizer())
+    assert packed.where("start = 0").count() == 9
+    assert exact_dedup.resolve(odd_rows).where("doc_id in (6, 7)").select("text_sha256").distinct().count() == 2
