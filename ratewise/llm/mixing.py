@@ -4,11 +4,13 @@ Every source is to contribute a set number of words.  A document first gets the
 whole copies that its source's ratio of target to size makes certain.  What is
 left is chosen by Pareto order sampling: documents are ranked by the odds of a
 uniform draw divided by the odds of being included, and each in turn is taken
-if it fits in the words that its source still needs.
+if it fits in the words that its source still needs.  Longer documents have higher
+odds, at a level that makes the words to be expected from a source those it needs.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,6 +24,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MAX_COPIES = 3
 SEED = 5
+#: The odds of being included, compared with those of a text of half the bytes.
+ODDS_OF_TWICE_THE_LENGTH = 1.5
 #: Above every rank.
 LAST = 2.0
 
@@ -57,27 +61,63 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     )
 
 
-def _odds(p: Column) -> Column:
-    return p / (1 - p)
+def _length_class(text: Column) -> Column:
+    """The number of binary digits of the text's size in bytes."""
+    return F.length(F.bin(F.coalesce(F.octet_length(text), F.lit(0))))
+
+
+def _odds(level: Column, length_class: Column) -> Column:
+    """The odds of being included of a document, from its source's ``level`` (a logarithm)."""
+    return F.exp(level + length_class * math.log(ODDS_OF_TWICE_THE_LENGTH))
+
+
+def _levels(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    """``sources`` with the ``level`` of odds at which the words expected from further copies are those still needed.
+
+    Found by halving an interval, from each source's words by class of length.
+    """
+    classes = sized.groupBy("source", "length").agg(F.sum("size").alias("words")).groupBy(F.col("source").alias("of")).agg(
+        F.collect_list(F.struct("length", "words")).alias("classes")  # one for each binary digit of a length
+    )
+
+    def halved(ends: Column, _: Column) -> Column:
+        middle = (ends["low"] + ends["high"]) / 2
+        expected = F.aggregate(
+            "classes", F.lit(0.0),
+            lambda sum_, c: sum_ + c["words"] * (1 - 1 / (1 + _odds(middle, c["length"]))),
+        )
+        few = expected < F.col("need")
+        return F.struct(F.when(few, middle).otherwise(ends["low"]).alias("low"), F.when(few, ends["high"]).otherwise(middle).alias("high"))
+
+    start = F.struct(F.lit(-100.0).alias("low"), F.lit(100.0).alias("high"))
+    need = F.col("target") - F.floor(F.col("target") / F.nullif("source_size", F.lit(0))) * F.col("source_size")
+    return (
+        sources.join(classes, F.col("source").eqNullSafe(F.col("of"))).withColumn("need", need)
+        .withColumn("level", F.when(F.col("need") > 0, F.aggregate(F.sequence(F.lit(1), F.lit(60)), start, halved)["low"]))
+        .select(*sources.columns, "level")
+    )
 
 
 @dataclass
 class Mix:
     """What decides how often a document is taken: a small table, and the seed of the ranks."""
 
-    sources: DataFrame  # source, source_size, target; from _plan also runs: up to which rank documents of which size fit
+    sources: DataFrame  # source, source_size, target, level of odds; from _plan also runs: up to which rank documents of which size fit
     seed: int
     most: int
 
     def place(self, rows: DataFrame) -> DataFrame:
-        """``rows`` (with doc_id and source), what is known of their sources, and the rank and certain copies of each."""
+        """``rows`` (with doc_id, source and length), what is known of their sources, and for each its certain copies,
+        the chance of one more, and its rank for that."""
         ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-        sources = self.sources.withColumn("sure", F.floor(ratio)).withColumn("share", ratio - F.col("sure"))
+        sources = self.sources.withColumn("sure", F.floor(ratio))
         draw = (F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "doc_id"), 11).cast("double") + 0.5) / float(1 << 53)
-        # The odds ratio q is kept as q / (1 + q), so that ranks lie between 0 and 1; without a share the rank is last.
-        odds = _odds(draw) / F.when(F.col("share") > 0, _odds(F.col("share")))
+        # The odds ratio q is kept as q / (1 + q), so that ranks lie between 0 and 1; without a need the rank is last.
+        included = _odds(F.col("level"), F.col("length"))
+        odds = draw / (1 - draw) / included
         return (
             rows.join(sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+            .withColumn("chance", F.coalesce(1 - 1 / (1 + included), F.lit(0.0)))
             .withColumn("rank", F.coalesce(odds / (1 + odds), F.lit(1.0)))
         )
 
@@ -126,11 +166,11 @@ def _next_run(ranked: DataFrame, state: DataFrame) -> DataFrame:
 
 def _plan(sized: DataFrame, weights: tuple[int, ...], most: int, seed: int) -> Mix:
     folder = new_run_dir(sized.sparkSession, "mix-plan")
-    plan = Mix(write_table(source_targets(sized, weights, most), f"{folder}/targets"), seed, most)
+    plan = Mix(write_table(_levels(sized, source_targets(sized, weights, most)), f"{folder}/targets"), seed, most)
     # A source's steps, and its documents in one of them, grow with the root of all rows: each fits in a task.
     steps = int(sized.count() ** 0.5 / 8) + 1
     ranked = write_table(
-        plan.place(sized).where("size > 0 AND share > 0")
+        plan.place(sized).where("size > 0 AND level IS NOT NULL")
         .select("source", "rank", F.floor(F.col("rank") * steps).alias("step"), "size"), f"{folder}/ranked",
     )
     ratio = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -153,7 +193,8 @@ def _plan(sized: DataFrame, weights: tuple[int, ...], most: int, seed: int) -> M
 
 def _sizes(docs: DataFrame) -> DataFrame:
     return write_table(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), new_run_dir(docs.sparkSession, "mix-sizes")
+        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _length_class(F.col("text")).alias("length")),
+        new_run_dir(docs.sparkSession, "mix-sizes"),
     )
 
 
@@ -161,14 +202,15 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MAX_COP
     """How many copies of every document the mix takes.
 
     Returns a row for each row of ``docs``: doc_id, source, size (words),
-    source_size, target (words of its source) and copies (0 to ``most``).  The
-    draw depends on the seed and the id alone, so reruns agree.  A null source
-    is a source of its own; null and empty texts have size 0 and never change
-    the sums; an empty table gives an empty result.
+    source_size, target (words of its source), chance (of being included beyond
+    its certain copies) and copies (0 to ``most``).  The draw depends on the seed and
+    the id alone, so reruns agree.  A null source is a source of its own; null and
+    empty texts have size 0 and never change the sums; an empty table gives an empty
+    result.
     """
     sized = _sizes(docs)
     plan = _plan(sized, weights, most, seed)
-    return plan.place(sized).select("doc_id", "source", "size", "source_size", "target", plan.copies(F.col("size")))
+    return plan.place(sized).select("doc_id", "source", "size", "source_size", "target", "chance", plan.copies(F.col("size")))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +228,7 @@ def repeat_to_targets(
     shuffled.
     """
     plan = _plan(_sizes(docs), weights, most, seed)
-    rows = plan.place(docs.select("doc_id", "source", F.struct("*").alias("row")))
+    rows = plan.place(docs.select("doc_id", "source", _length_class(F.col("text")).alias("length"), F.struct("*").alias("row")))
     text = F.col("row.text")
     # Two words need a byte between them.
     copies = plan.copies(word_count(text), F.coalesce(F.octet_length(text), F.lit(0)) / 2 + 1)

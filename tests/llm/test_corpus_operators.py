@@ -159,6 +159,31 @@ def test_long_documents_leave_no_source_short(spark):
     assert repeated.to_dict() == copies[copies > 0].to_dict()
 
 
+def test_mix_takes_documents_by_unequal_odds_in_order_of_rank(spark):
+    r = random.Random(12)
+    rows = [(i, "word " * r.choice([1, 3, 20, 150]), f"s{i % 10 % 3}") for i in range(3000)]
+    corpus = spark.createDataFrame(rows, "doc_id bigint, text string, source string").persist()
+    mixed = mixing.mix(corpus).toPandas()
+    sized = mixing._sizes(corpus)
+    placed = mixing._plan(sized, mixing.WEIGHTS, 3, mixing.SEED).place(sized).toPandas()
+    copies = mixed.set_index("doc_id").copies
+    reordered = 0
+    for _, own in placed.groupby("source"):
+        sure, gap = own.sure.iloc[0], own.target.iloc[0] - own.sure.iloc[0] * own["size"].sum()
+        if gap <= 0:
+            continue
+        assert (own.chance * own["size"]).sum() == pytest.approx(gap, rel=1e-6)  # the words to expect are those needed
+        chances = own.groupby("size").chance.first()
+        assert chances.is_monotonic_increasing and chances.iloc[0] < chances.iloc[-1]
+        for row in own.sort_values("rank").itertuples():
+            fits = row.size <= gap
+            gap -= row.size * fits
+            assert copies[row.doc_id] == sure + fits
+        draws = own["rank"] / (1 - own["rank"]) * own.chance / (1 - own.chance)  # the odds of the draw alone
+        reordered += list(draws.sort_values().index) != list(own.sort_values("rank").index)
+    assert reordered
+
+
 def test_shards_are_contiguous_and_even(docs, empty):
     rows = sharding.shard(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), shards=5).toPandas().sort_values("doc_id")
     assert rows.shard.is_monotonic_increasing
@@ -170,6 +195,14 @@ def test_shards_are_contiguous_and_even(docs, empty):
     assert sharding.shard(docs).count() == docs.count() and sharding.shard(empty).count() == 0
 
 
+def test_shards_hold_equal_bytes_up_to_a_document(spark):
+    r = random.Random(13)
+    corpus = spark.createDataFrame([(i, "x" * r.choice([0, 5, 50, 900])) for i in range(2000)], "doc_id bigint, text string")
+    rows = sharding.shard(corpus.repartition(5), shards=7).toPandas()
+    sums = rows.groupby("shard")["size"].sum()
+    assert list(sums.index) == list(range(7)) and (abs(sums - sums.sum() / 7) <= 916).all()
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return packing.default_tokenizer()
