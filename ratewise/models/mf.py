@@ -12,11 +12,10 @@ same for items.  Each half-sweep is an exact block minimisation, so the
 objective never rises.  b0 is the mean training rating; with unpenalised
 biases any other value would be absorbed by the item biases.
 
-The normal equations are sums of per-row outer products.  They are summed per
-id as ordinary SQL aggregate columns (map-side combine, so a user holding a
-third of all rows costs one partial row per task); only the small per-id
-systems reach Python, batched through Arrow and solved with one vectorised
-``numpy.linalg.solve`` per batch.
+The normal equations are sums of per-row outer products.  Every task sums them in
+NumPy by id before the shuffle, so a user holding a third of all rows costs a few
+partial rows a task; after it the partials of an id are added up and the systems
+solved in batches.
 """
 
 from __future__ import annotations

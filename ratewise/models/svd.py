@@ -11,8 +11,8 @@ z_u = sum_i R_ui V_i over the user's cells only, and
 
     prediction(u, i) = mean_u + z_u . V_i,     mean_u = sum_i R_ui / n.
 
-Eigenvalues below 1e-10 of the largest are treated as zero, which caps k at
-the rank of the centered matrix.
+Eigenvalues within the rounding error of the Gram matrix are treated as zero,
+which caps k at the rank of the centered matrix.
 """
 
 from __future__ import annotations
@@ -177,7 +177,7 @@ def item_gram(cells: DataFrame, user_col: str, item_col: str, value_col: str, po
     return (gram + gram.T) / 2.0
 
 
-def top_eigen(gram: np.ndarray, k: int, rel_tol: float = 1e-10) -> tuple[np.ndarray, np.ndarray]:
+def top_eigen(gram: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Top-k eigenpairs of the centered Gram matrix H G H, dropping numerical zeros."""
     n = gram.shape[0]
     col_mean = gram.mean(axis=0, keepdims=True)
@@ -189,7 +189,7 @@ def top_eigen(gram: np.ndarray, k: int, rel_tol: float = 1e-10) -> tuple[np.ndar
     lam, vec = lam[order], vec[:, order]
     if n == 0 or lam[0] <= 0:
         return np.zeros(0), np.zeros((n, 0))
-    keep = lam > lam[0] * rel_tol
+    keep = lam > np.finfo(float).eps * n * np.linalg.norm(gram)
     kk = int(min(k, keep.sum()))
     lam, vec = lam[:kk], vec[:, :kk]
     # Remove the tiny component along 1 left by rounding, so z_u needs only the cells.

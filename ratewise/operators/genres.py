@@ -100,8 +100,8 @@ def donor_candidates(rows: DataFrame, skip: int = 1, limit: int = 999) -> DataFr
     donor = ranks.where("r = 2").select(F.col("user_id").alias("donor_id"))
     unseen = unseen_cohort_items(rows).join(F.broadcast(target), F.col("user_id") == F.col("target_id"))
     positions = unseen.select(
-        "target_id", "movie_id", (F.row_number().over(Window.partitionBy("target_id").orderBy("movie_id")) - 1).alias("p")
-    ).where(F.col("p").between(skip, limit))
+        "target_id", "movie_id", F.row_number().over(Window.partitionBy("target_id").orderBy("movie_id")).alias("n")
+    ).where((F.col("n") <= limit + 1) & (F.col("n") > skip)).drop("n")  # a bound on the row number limits every task
     donor_rows = rows.join(F.broadcast(donor), F.col("user_id") == F.col("donor_id")).select(
         "donor_id", "movie_id", "genre"
     ).distinct()
