@@ -12,10 +12,8 @@ same for items.  Each half-sweep is an exact block minimisation, so the
 objective never rises.  b0 is the mean training rating; with unpenalised
 biases any other value would be absorbed by the item biases.
 
-The normal equations are sums of per-row outer products.  Every task sums them in
-NumPy by id before the shuffle, so a user holding a third of all rows costs a few
-partial rows a task; after it the partials of an id are added up and the systems
-solved in batches.
+Ratings lie in blocks by user and, once more, by item; a half-sweep sends only the
+other side's factors to them (see :mod:`ratewise.models.rating_blocks`).
 """
 
 from __future__ import annotations
@@ -27,21 +25,13 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ratewise.functions import vectors as V
 from ratewise.functions.hashing import key, unit_uniform
+from ratewise.models.least_squares import FACTOR_SCHEMA
+from ratewise.models.rating_blocks import rating_blocks
 from ratewise.sources.store import path_exists, read_note, write_note
 
-FACTOR_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("bias", T.DoubleType()),
-        T.StructField("factors", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-
 @dataclass
 class MfModel:
     """Global bias plus user and item tables ``(id, bias, factors)``."""
@@ -136,152 +126,6 @@ def loss(rows: DataFrame, model: MfModel, reg: float, user_col: str, item_col: s
     )
 
 
-PARTIAL_SCHEMA = "id bigint, stats array<double>"
-
-
-def _arrow_helpers():
-    """Conversions between Arrow list columns and 2-D NumPy arrays, built per task factory.
-
-    Kept inside a factory so the closures shipped to Python workers are
-    self-contained and need no import of this package there.
-    """
-    import pyarrow as pa
-
-    def matrix(col, width):
-        """A list<double> column as an (n, width) array; NULL lists become zeros."""
-        out = np.zeros((len(col), width))
-        if len(col) == 0:
-            return out
-        valid = ~np.asarray(col.is_null().to_numpy(zero_copy_only=False), dtype=bool)
-        if valid.any():
-            vals = col.filter(pa.array(valid)).flatten().to_numpy(zero_copy_only=False)
-            out[valid] = np.asarray(vals, dtype=float).reshape(-1, width)
-        return out
-
-    def lists(mat):
-        """An (n, width) array as a list<double> Arrow column."""
-        n, width = mat.shape
-        offsets = pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32))
-        return pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(mat).reshape(-1)))
-
-    def reduce_by_id(ids, stats):
-        order = np.argsort(ids, kind="stable")
-        ids, stats = ids[order], stats[order]
-        starts = np.r_[0, np.flatnonzero(np.diff(ids)) + 1]
-        return ids[starts], np.add.reduceat(stats, starts, axis=0)
-
-    return pa, matrix, lists, reduce_by_id
-
-
-def _partial_equations(dim: int, flush_ids: int = 100_000):
-    """Per-task partial sums of [x x', x y] per id, x = [other factors, 1], y = target.
-
-    Batches are pre-reduced by id and merged across the task's batches; the
-    running table is emitted whenever it holds ``flush_ids`` ids, so memory
-    stays bounded and a hot id yields at most a few partial rows per task.
-    """
-    m = dim + 1
-    pa, matrix, lists, reduce_by_id = _arrow_helpers()
-
-    def emit(ids, stats):
-        return pa.RecordBatch.from_arrays([pa.array(ids, type=pa.int64()), lists(stats)], ["id", "stats"])
-
-    def run(batches):
-        held_ids, held = [], []
-        count = 0
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            ids = batch.column("id").to_numpy(zero_copy_only=False)
-            x = np.ones((batch.num_rows, m))
-            x[:, :dim] = matrix(batch.column("_of"), dim)
-            y = np.asarray(batch.column("_y").to_numpy(zero_copy_only=False), dtype=float)
-            stats = np.concatenate([(x[:, :, None] * x[:, None, :]).reshape(len(x), m * m), x * y[:, None]], 1)
-            bid, bstats = reduce_by_id(ids, stats)
-            held_ids.append(bid)
-            held.append(bstats)
-            count += len(bid)
-            if count >= flush_ids:
-                rid, rstats = reduce_by_id(np.concatenate(held_ids), np.vstack(held))
-                held_ids, held, count = [rid], [rstats], len(rid)
-                if count >= flush_ids:
-                    yield emit(rid, rstats)
-                    held_ids, held, count = [], [], 0
-        if held_ids:
-            rid, rstats = reduce_by_id(np.concatenate(held_ids), np.vstack(held))
-            yield emit(rid, rstats)
-
-    return run
-
-
-def _combine_and_solve(reg: float, dim: int, ridge: float = 0.0):
-    """Sum the partials of each id (all in this task after the shuffle) and solve its ridge system.
-
-    ``reg`` penalises the factors by row, ``ridge`` factors and bias once; without
-    either, a least-squares solution is taken.  Partials are added up as they come in, so a task holds about one row for each id, not for each partial.
-    """
-    m = dim + 1
-    width = m * m + m
-    penalty = np.diag(np.r_[np.ones(dim), 0.0])
-    pa, matrix, lists, reduce_by_id = _arrow_helpers()
-
-    def run(batches):
-        ids, stats = [], []
-        held = summed = 0
-        for batch in batches:
-            if batch.num_rows:
-                ids.append(batch.column("id").to_numpy(zero_copy_only=False))
-                stats.append(matrix(batch.column("stats"), width))
-                held += batch.num_rows
-                if held > 2 * summed + 20_000:
-                    rid, rstats = reduce_by_id(np.concatenate(ids), np.vstack(stats))
-                    ids, stats = [rid], [rstats]
-                    held = summed = len(rid)
-        if not ids:
-            return
-        rid, rstats = reduce_by_id(np.concatenate(ids), np.vstack(stats))
-        for lo in range(0, len(rid), 10_000):
-            chunk = rstats[lo : lo + 10_000]
-            a = chunk[:, : m * m].reshape(-1, m, m)
-            rhs = chunk[:, m * m :]
-            n = a[:, dim, dim]
-            a = a + reg * n[:, None, None] * penalty[None, :, :] + ridge * np.eye(m)
-            if reg or ridge:
-                sol = np.linalg.solve(a, rhs[..., None])[..., 0]
-            else:
-                scale = 1 / np.sqrt(np.maximum(np.einsum("nii->ni", a), 1e-300))  # columns of very unlike size stay apart
-                inverse = np.linalg.pinv(a * scale[:, :, None] * scale[:, None, :], rcond=1e-12, hermitian=True)
-                sol = (inverse @ (rhs * scale)[..., None])[..., 0] * scale
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rid[lo : lo + 10_000], type=pa.int64()), pa.array(sol[:, dim]), lists(sol[:, :dim])],
-                ["id", "bias", "factors"],
-            )
-
-    return run
-
-
-def solve_by_id(rows: DataFrame, dim: int, reg: float = 0.0, ridge: float = 0.0) -> DataFrame:
-    """Fit ``_y`` by ``bias + factors . _of`` for each ``id`` of ``rows``.
-
-    Partial normal equations are formed per task, shuffled by id (a few rows per
-    id and task), summed and solved.  Both Python steps exchange Arrow batches directly.
-    """
-    partials = rows.select("id", "_of", "_y").mapInArrow(_partial_equations(dim), PARTIAL_SCHEMA)
-    return partials.repartition("id").mapInArrow(_combine_and_solve(reg, dim, ridge), FACTOR_SCHEMA)
-
-
-def solve_side(rows: DataFrame, side_key: str, other: DataFrame, other_key: str, b0: float, dim: int,
-               reg: float) -> DataFrame:
-    """Exact ridge update of one side's (factors, bias) with the other side fixed."""
-    o = other.select(F.col("id").alias(other_key), F.col("bias").alias("_ob"), F.col("factors").alias("_of"))
-    joined = rows.join(o, other_key, "left").select(
-        F.col(side_key).alias("id"),
-        "_of",
-        (F.col("rating") - F.lit(b0) - F.coalesce(F.col("_ob"), F.lit(0.0))).alias("_y"),
-    )
-    return solve_by_id(joined, dim, reg)
-
-
 def input_key(rows: DataFrame, *parameters) -> str:
     """A name for these rows (in any order) and parameters; other rows or parameters get another one."""
     count, total = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
@@ -325,22 +169,13 @@ def train(
 ) -> MfModel:
     """Fit by alternating ridge sweeps, checkpointing the factor tables after each sweep.
 
-    ``rows`` are (user, item, rating) training rows; NULL ratings are ignored.
+    ``rows`` are (user, item, rating) training rows; rows with a NULL are ignored.
     The checkpoints lie in a folder of ``checkpoint_dir`` that is named for the
     rows and parameters (the returned model's ``folder``): training again on the
     same input resumes after the last complete sweep, other input starts afresh.
     """
     spark = rows.sparkSession
-    rows = rows.select(F.col(user_col), F.col(item_col), F.col("rating").cast("double")).where(
-        F.col("rating").isNotNull()
-    )
-    # Every sweep reads the rows twice: keep them cached.  An input with fewer
-    # splits than the cluster has cores is first spread by a hash of the whole
-    # pair (no key concentrates them); a well-split input is cached as it is.
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores, user_col, item_col)
-    rows = rows.persist()
+    rows = rows.select(F.col(user_col), F.col(item_col), F.col("rating").cast("double")).dropna().persist()
     folder = f"{checkpoint_dir}/{input_key(rows, dim, reg, seed)}"
     start = _resume_point(spark, folder, sweeps)
     if start == 0:
@@ -356,15 +191,15 @@ def train(
         write_note(spark, f"{folder}/global_bias", repr(float(b0)))
     model = load_sweep(spark, folder, start, dim)
     began = time.time() - (sweep_seconds(spark, folder, start) if start else 0.0)
-    for sweep in range(start + 1, sweeps + 1):
-        path = _sweep_path(folder, sweep)
-        users = solve_side(rows, user_col, model.items, item_col, model.global_bias, dim, reg)
-        users.write.mode("overwrite").parquet(f"{path}/users")
-        users = _factors(spark, f"{path}/users")
-        solve_side(rows, item_col, users, user_col, model.global_bias, dim, reg).write.mode("overwrite").parquet(
-            f"{path}/items"
-        )
-        model = MfModel(model.global_bias, users, _factors(spark, f"{path}/items"), dim, folder)
-        write_note(spark, f"{path}/seconds", repr(time.time() - began))
+    if start < sweeps:
+        by_user, by_item = rating_blocks(rows, user_col, item_col), rating_blocks(rows, item_col, user_col)
+        for sweep in range(start + 1, sweeps + 1):
+            path = _sweep_path(folder, sweep)
+            users = by_user.fit(model.items, model.global_bias, dim, reg, f"{path}/users")
+            items = by_item.fit(users, model.global_bias, dim, reg, f"{path}/items")
+            model = MfModel(model.global_bias, users, items, dim, folder)
+            write_note(spark, f"{path}/seconds", repr(time.time() - began))
+        by_user.release()
+        by_item.release()
     rows.unpersist()  # the returned model reads only its checkpointed tables
     return model

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratewise.models import fm, mf
+from ratewise.models import fm, mf, rating_blocks
 from ratewise.models.krylov import krylov_spectrum
 from ratewise.models.svd import fit_centered_svd
 from ratewise.operators import metrics as M
@@ -157,6 +157,27 @@ def test_mf_trains_afresh_on_other_ratings(spark, out_dir):
     assert mf.train(new, out_dir, dim=2, sweeps=1).global_bias == 1.5
 
 
+def test_mf_fits_ids_spread_over_blocks_exactly(spark, out_dir, monkeypatch):
+    rng = np.random.default_rng(8)
+    cells = {(0, i) for i in range(300)} | {(int(u), int(i)) for u, i in zip(rng.integers(1, 60, 700), rng.integers(0, 300, 700))}
+    rows = [(u, i, float(rng.integers(1, 6))) for u, i in sorted(cells)] + [(1, 1, 5.0)] * 3 + [(None, 1, 4.0), (1, None, 4.0)]
+    data = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    whole = mf.train(data, f"{out_dir}/whole", dim=3, sweeps=2)
+    monkeypatch.setattr(rating_blocks, "BLOCK_RATINGS", 40)
+    assert rating_blocks.rating_blocks(data.dropna(), "user_id", "movie_id").any_spread
+    spread = mf.train(data, f"{out_dir}/spread", dim=3, sweeps=2)
+    for one, other in ((whole.users, spread.users), (whole.items, spread.items)):
+        one, other = (t.toPandas().sort_values("id") for t in (one, other))
+        assert list(one.id) == list(other.id) and one.id.is_unique
+        assert np.allclose(one.bias, other.bias) and np.allclose(np.stack(one.factors), np.stack(other.factors))
+    first = mf.load_sweep(spark, whole.folder, 0, 3).items.toPandas().set_index("id")
+    x = np.array([[*first.factors[i], 1.0] for u, i, _ in rows if u == 0])
+    y = np.array([r for u, _, r in rows if u == 0]) - whole.global_bias
+    want = np.linalg.solve(x.T @ x + 0.05 * len(x) * np.diag([1, 1, 1, 0]), x.T @ y)
+    got = mf.load_sweep(spark, spread.folder, 1, 3).users.where("id = 0").first()
+    assert np.allclose([*got.factors, got.bias], want)
+
+
 def test_mf_init_is_seeded_and_truncated(spark):
     ids = spark.range(2000).select(F.lit("user").alias("axis"), F.col("id"))
     a = mf.init_factors(ids, 5, 0.02, 11).orderBy("id").collect()
