@@ -30,9 +30,9 @@ SAMPLE_ROWS = 10_000
 #: Queries whose true neighbours set the search radius, and the share of these that it must reach.
 PROBES = 256
 REACH = 0.98
-#: Vectors and queries that are searched together in a task, about.
-INDEX_ROWS = 4096
-QUERY_ROWS = 8192
+#: Vectors and queries that are searched together in a task, at most about.
+INDEX_ROWS = 1 << 16
+QUERY_ROWS = 1 << 15
 SEED = 9
 
 _BYTE_DISTANCE = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8))
@@ -126,7 +126,7 @@ def _matrix(table: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id``, ``vector`` (doubles) and ``norm`` of the rows that take part.
+    """``vec_id``, ``vector`` (doubles), its length ``width`` and ``norm`` of the rows that take part.
 
     Left out are rows without an id and vectors that are null, empty or zero or
     hold null or non-finite components.  Rows that repeat an id count once.
@@ -136,7 +136,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return (
         vectors.where("vec_id is not null").where(fine).groupBy("vec_id").agg(F.max(whole).alias("vector"))
         .withColumn("norm", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)))
-        .where("norm > 0")
+        .where("norm > 0").withColumn("width", F.size("vector"))
     )
 
 
@@ -169,23 +169,37 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) ->
     Both frames have vec_id and embedding; a query never finds its own id.
     Returns query_id, rank (from 1), vec_id and score (in double precision),
     ties by smaller vec_id.  What :func:`usable_vectors` leaves out takes no
-    part, nor do vectors of another length than the longest.  With fewer than
-    ``count`` candidates all are returned, from an empty table nothing.
+    part.  Vectors of different lengths have no inner product: each length is
+    searched by itself.  With fewer than ``count`` candidates all are returned,
+    from an empty table nothing.
     """
     spark = vectors.sparkSession
     rows = write_table(usable_vectors(vectors), new_run_dir(spark, "vectors"))
-    width, longest = rows.agg(F.max(F.size("vector")), F.max("norm")).first()
-    if not width:
-        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    rows = rows.where(F.size("vector") == width)
-    total = rows.count()
+    asked = write_table(usable_vectors(queries), new_run_dir(spark, "vector-queries"))
+    found = spark.createDataFrame([], "query_id bigint, vec_id bigint, score double")
+    # A row for each length, of which an embedding model has one and faulty rows add a few.
+    lengths = rows.groupBy("width").agg(F.count(F.lit(1)), F.max("norm")).join(
+        asked.groupBy("width").agg(F.count(F.lit(1)).alias("asked")), "width"
+    )
+    for width, total, longest, wanted in lengths.collect():
+        of_width = (frame.where(F.col("width") == width) for frame in (rows, asked))
+        found = found.unionByName(_search(*of_width, total, wanted, longest, count))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+        .select("query_id", "rank", "vec_id", "score")
+    )
+
+
+def _search(rows: DataFrame, asked: DataFrame, total: int, wanted: int, longest: float, count: int) -> DataFrame:
+    """The nearest of ``rows`` to each of ``asked`` in every part of the index; all vectors have one length."""
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vec_id", "vector").toArrow()
     codes = learn_codes(_matrix(sample), longest)
     radius = int(np.ceil(_radius(rows, codes, sample.slice(0, PROBES), count)))
-
-    asked = usable_vectors(queries).where(F.size("vector") == width).select("vec_id", "vector")
-    asked = write_table(asked, new_run_dir(spark, "vector-queries"))
-    shards, blocks = -(-total // INDEX_ROWS), -(-asked.count() // QUERY_ROWS) or 1
+    # Every part of the index meets every block of queries, so large parts send the fewest rows; a small
+    # table is still cut into a part for each core.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shards, blocks = max(-(-total // INDEX_ROWS), min(cores, -(-total // 4096))), -(-wanted // QUERY_ROWS)
 
     def dealt(frame: DataFrame, own: str, parts: int, other: str, times: int) -> DataFrame:
         """Each row in its own part, repeated for every part of the other side."""
@@ -211,14 +225,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) ->
         columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
         return pa.table(columns, names=["query_id", "vec_id", "score"])
 
-    found = dealt(rows, "shard", shards, "block", blocks).cogroup(
+    return dealt(rows, "shard", shards, "block", blocks).cogroup(
         dealt(asked, "block", blocks, "shard", shards)
     ).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-        .select("query_id", "rank", "vec_id", "score")
-    )
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -262,6 +262,20 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(few, few).count() == 20 and neighbours.nearest(frame.where("false"), frame).count() == 0
 
 
+def test_vectors_of_each_length_are_searched_by_themselves(spark):
+    x = np.random.default_rng(2).standard_normal((40, 4))
+    rows = [(i, [float(v) for v in row]) for i, row in enumerate(x)]
+    odd = [(100, [1.0] * 5), (101, [2.0] * 5), (102, [1.0, 2.0])]  # made-up vectors of other lengths
+    frame = spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<double>")
+    got = neighbours.nearest(frame, frame, 3).toPandas().sort_values(["query_id", "rank"])
+    scores = x @ x.T
+    np.fill_diagonal(scores, -np.inf)
+    found = got.groupby("query_id").vec_id.agg(list).to_dict()
+    assert found.pop(100) == [101] and found.pop(101) == [100] and sorted(found) == list(range(40))
+    assert all(len(own) == 3 and max(own) < 40 for own in found.values())
+    assert sum(len({*own} & {*np.argsort(-scores[i])[:3]}) for i, own in found.items()) >= 0.9 * 120
+
+
 def test_language_models_prefer_their_domain(spark, docs, empty):
     r = random.Random(7)
     near = [" ".join(r.choice("court judge appeal law ruling".split()) for _ in range(30)) for _ in range(40)]
