@@ -94,6 +94,29 @@ class SvdModel:
             .drop("bias", "factors", "_item_factors")
         )
 
+    def main_reasons(self, recommended: DataFrame, cells: DataFrame, value_col: str = "value") -> DataFrame:
+        """Add ``reason`` and ``contribution``: the cell of the user that adds most to an item's score.
+
+        With z_u and mean_u written out as sums over the user's ``cells`` (user, item,
+        value), the score of item i is the sum of value * (1 / n + V_j . V_i) over the
+        cells' items j.  Each term is a contribution; ties go to the smaller item.
+        """
+        u, i = self.user_col, self.item_col
+
+        def with_factors(rows: DataFrame, name: str) -> DataFrame:
+            factors = self.item_factors.select(F.col(i).alias(name), F.col("factors").alias(f"_{name}_factors"))
+            return rows.join(F.broadcast(factors), name)  # one row for each of the model's items
+
+        own = with_factors(cells.select(u, F.col(i).alias("reason"), F.col(value_col).alias("_value")), "reason")
+        share = F.lit(1.0 / self.n_items) + V.dot(F.col("_reason_factors"), F.col(f"_{i}_factors"))
+        terms = with_factors(recommended.select(u, i), i).join(own, u).select(
+            u, i, F.struct((F.col("_value") * share).alias("contribution"), (-F.col("reason")).alias("behind")).alias("_term")
+        )
+        best = terms.groupBy(u, i).agg(F.max("_term").alias("_term"))
+        return recommended.join(best, [u, i]).select(
+            *recommended.columns, (-F.col("_term.behind")).alias("reason"), F.col("_term.contribution").alias("contribution")
+        )
+
 
 def _gram_block_sums(n: int, block_values: int = 4_000_000):
     """Per task: sum over its users of r_u r_u' (n x n), emitted as rows (i, row i).

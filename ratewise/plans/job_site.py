@@ -16,12 +16,15 @@ from ratewise.models.krylov import krylov_spectrum
 from ratewise.models.mf import input_key
 from ratewise.models.svd import SvdModel, fit_centered_svd, save_model
 from ratewise.operators import jobs as J
-from ratewise.operators.scoring import top_k_unseen
+from ratewise.operators.ranking import global_rank, top_k_per_group
 from ratewise.operators.similarity import most_shared
 from ratewise.sources import tables
 from ratewise.sources.delimited import read_delimited, write_delimited
 from ratewise.sources.store import output_dir, path_exists, write_table
 
+#: Most popular jobs that are sent to every task when lists of popular jobs are made.
+POPULAR_HEAD = 1000
+
 # Expected-result SQL (DuckDB, tables registered as views under their names) for the
 # queries whose result SQL states exactly.
 
@@ -253,6 +256,31 @@ def job_svd_recommendations(
     return write_table(_titled(svd_job_lists(actions, out, k, n_top, n_recs), spark, tables_dir), f"{out}/recommendations")
 
 
+def explain_job_recommendations(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 50, n_top: int = 600, n_recs: int = 10
+) -> DataFrame:
+    """Every recommendation with the job from the user's own history that speaks most for it.
+
+    ``contribution`` is the part of the score that this job accounts for.
+    """
+    out = output_dir(spark, "explain_job_recommendations", out_dir)
+    actions = tables.job_actions(spark, tables_dir, "event_id", "uid", "job_no", "action", "source")
+    fitted, seen = job_svd_model(actions, k, n_top)
+    pairs = fitted.cached.pop()  # kept until the reasons are written
+    model = save_model(fitted, f"{out}/model")
+    lists = write_table(model.recommend(seen, n_recs), f"{out}/lists")
+    reasons = write_table(model.main_reasons(lists, pairs.where(F.col("value").isNotNull())), f"{out}/reasons")
+    pairs.unpersist()
+    titles = J.latest_postings(tables.job_posts(spark, tables_dir, "job_no", "job", "updated_at"))
+    titled = reasons.join(titles, "job_no", "left").join(
+        titles.select(F.col("job_no").alias("reason"), F.col("job").alias("reason_job")), "reason", "left"
+    )
+    return write_table(
+        titled.select("uid", "rank", "job_no", "job", "score", F.col("reason").alias("reason_job_no"), "reason_job", "contribution"),
+        f"{out}/explained",
+    )
+
+
 def job_recs_for_requested_users(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 50, n_top: int = 600, n_recs: int = 10
 ) -> DataFrame:
@@ -280,11 +308,26 @@ def job_score_spectrum(spark: SparkSession, tables_dir: str, k: int = 50) -> Dat
 
 
 def popular_job_lists(actions: DataFrame, n_recs: int = 10) -> DataFrame:
-    """The jobs with most rows for each user, without those that the user has rows for."""
-    parameters = F.lit(0.0).alias("bias"), F.array().cast("array<double>").alias("factors")
-    jobs = actions.groupBy("job_no").agg(F.count(F.lit(1)).alias("bias")).select("job_no", "bias", parameters[1])
-    users = actions.select("uid").distinct().select("uid", *parameters)
-    return top_k_unseen(users, jobs, actions, n_recs, "uid", "job_no")
+    """The jobs with most rows for each user, without those that the user has rows for.
+
+    Jobs are ranked once.  Of the first s + ``n_recs`` jobs, a user who has seen s cannot have
+    seen more than s, so these are candidates enough.
+    """
+    counts = actions.where("job_no is not null").groupBy("job_no").agg(F.count(F.lit(1)).alias("score"))
+    jobs = global_rank(counts, [F.desc("score"), F.asc("job_no")], rank_col="place")
+    seen = actions.select("uid", "job_no").distinct()
+    places = seen.groupBy("uid").agg(F.count("job_no").alias("seen")).select(
+        "uid", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("seen") + n_recs - 1)).alias("place")
+    )
+    # Every user needs the first places, so these are not joined by key.
+    in_head = F.col("place") < POPULAR_HEAD
+    candidates = places.where(in_head).join(F.broadcast(jobs.where(in_head)), "place").unionByName(
+        places.where(~in_head).join(jobs.where(~in_head), "place")
+    )
+    unseen = candidates.join(seen, ["uid", "job_no"], "left_anti")
+    return top_k_per_group(unseen, "uid", n_recs, [F.asc("place")]).select(
+        "uid", "rank", "job_no", F.col("score").cast("double").alias("score")
+    )
 
 
 def job_recommendation_backtest(

@@ -108,6 +108,25 @@ def test_submission_pairs_are_scored(spark, small_tables, out_dir):
         assert exact is None or score == pytest.approx(exact, rel=1e-4, abs=1e-8)
 
 
+def test_reasons_are_the_largest_parts_of_the_scores(spark, small_tables, out_dir):
+    pairs = duck(small_tables).sql(JOB_CELLS_SQL).df()
+    users, items, mat = _dense(pairs[pairs.c > 0], "uid", "job_no")
+    _, sigma, vt = np.linalg.svd(mat - mat.mean(axis=1, keepdims=True), full_matrices=False)
+    rows = vt[:min(50, int((sigma > sigma[0] * 1e-9).sum()))]
+    share = 1 / len(items) + rows.T @ rows
+    found = job_site.explain_job_recommendations(spark, small_tables, out_dir).toPandas()
+    single = job_site.job_svd_recommendations(spark, small_tables).toPandas()
+    assert set(zip(found.uid, found["rank"], found.job_no, found.job)) == set(zip(single.uid, single["rank"], single.job_no, single.job))
+    who, what, why = (np.searchsorted(a, b) for a, b in ((users, found.uid), (items, found.job_no), (items, found.reason_job_no)))
+    terms = mat[who] * share[what]
+    assert np.allclose(terms.sum(axis=1), found.score, rtol=1e-4, atol=1e-8)
+    own = np.where(mat[who] > 0, terms, -np.inf)
+    assert np.allclose(own.max(axis=1), found.contribution, rtol=1e-4, atol=1e-8)
+    assert np.allclose(own[np.arange(len(found)), why], found.contribution, rtol=1e-4, atol=1e-8)
+    titles = dict(zip(single.job_no, single.job))
+    assert all(titles[job] == title for job, title in zip(found.reason_job_no, found.reason_job) if job in titles)
+
+
 def test_requested_users_only(spark, small_tables, out_dir):
     users, items, pred, seen = _job_predictions(small_tables)
     asked = {u for u, in duck(small_tables).sql("SELECT DISTINCT uid FROM apply_pairs").fetchall()}
