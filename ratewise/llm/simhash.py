@@ -9,12 +9,11 @@ exclusive-or and bit counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
@@ -28,8 +27,10 @@ from ratewise.sources.tables import load
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
-#: Fingerprints in a tile, about; a comparison holds two tiles.
+#: Fingerprints in a tile, about.
 TILE = 8192
+#: Tiles along a side of the squares of tile pairs that a task compares at once.
+SQUARE = 8
 
 
 def fingerprint(text: str, shingle: int = SHINGLE_WORDS) -> int:
@@ -95,34 +96,40 @@ def near_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE, tile: int
         .agg(F.collect_list("fingerprint").alias("members")),
         new_run_dir(spark, "fingerprint-tiles"),
     )
-    pairs = [(p, p + d, parts[p], parts[p + d]) for p in parts for d in range(distance + 1) if p + d in parts]
-    listed = (
-        spark.createDataFrame(pairs, "ones bigint, ones_b bigint, parts bigint, parts_b bigint")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("part_b", F.explode(F.sequence(F.lit(0), F.col("parts_b") - 1)))
-        .where("ones < ones_b or part <= part_b")
-    )
-    compared = listed.join(tiles, ["ones", "part"]).join(
-        tiles.select(F.col("ones").alias("ones_b"), F.col("part").alias("part_b"), F.col("members").alias("members_b")),
-        ["ones_b", "part_b"],
-    )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in zip(batch.column("members"), batch.column("members_b"), strict=True):
-                node, other = links_between(
-                    a.values.to_numpy().view(np.uint64), b.values.to_numpy().view(np.uint64), distance
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(node.view(np.int64)), pa.array(other.view(np.int64))], ["node", "other"]
-                )
-
-    tasks = sum(a * b for _, _, a, b in pairs) // 32 + 1
-    return (
-        compared.select("members", "members_b")
-        .repartition(max(tasks, spark.sparkContext.defaultParallelism * 4))
-        .mapInArrow(run, "node bigint, other bigint")
+    # A task compares a square of tile pairs, so a tile is sent once for a row of squares, not for every pair.
+    pairs = [
+        (p, p + d, (parts[p] - 1) // SQUARE, (parts[p + d] - 1) // SQUARE)
+        for p in parts for d in range(distance + 1) if p + d in parts
+    ]
+    squares = (
+        spark.createDataFrame(pairs, "ones bigint, ones_b bigint, last_row bigint, last_column bigint")
+        .withColumn("row", F.explode(F.sequence(F.lit(0).cast("bigint"), "last_row")))
+        .withColumn("column", F.explode(F.sequence(F.lit(0).cast("bigint"), "last_column")))
+        .where("ones < ones_b or row <= column").select("ones", "ones_b", "row", "column")
     )
+    square = ["ones", "ones_b", "row", "column"]
+    tasks = max(sum((a + 1) * (b + 1) for *_, a, b in pairs) // 4, spark.sparkContext.defaultParallelism * 4)
+
+    def sent(ones: str, line: str) -> GroupedData:
+        """The tiles of each square's rows or columns; partitions follow the number of squares, as the work lies in comparing."""
+        own = tiles.select(F.col("ones").alias(ones), F.floor(F.col("part") / SQUARE).alias(line), "part", "members")
+        return squares.join(own, [ones, line]).select(
+            *(F.col(name).alias(name) for name in [*square, "part", "members"])  # new columns: both sides come from one table
+        ).repartition(tasks, *square).groupBy(*square)
+
+    def run(rows: pa.Table, columns: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
+        if rows.num_rows and columns.num_rows:
+            same = rows["ones"][0] == rows["ones_b"][0]
+            lines = [
+                [(part.as_py(), tile.values.to_numpy().view(np.uint64)) for part, tile in zip(t["part"], t["members"], strict=True)]
+                for t in (rows, columns)
+            ]
+            found += [links_between(a, b, distance) for i, a in lines[0] for j, b in lines[1] if not same or i <= j]
+        node, other = (np.concatenate(side).view(np.int64) for side in zip(*found, strict=True))
+        return pa.table([node, other], ["node", "other"])
+
+    return sent("ones", "row").cogroup(sent("ones_b", "column")).applyInArrow(run, "node bigint, other bigint")
 
 
 def near_duplicates(

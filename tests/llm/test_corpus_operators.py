@@ -102,7 +102,9 @@ def test_near_duplicates_match_brute_force(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
-def test_near_links_over_several_tiles_lose_no_component(spark):
+@pytest.mark.parametrize("side", [1, 2, 8])
+def test_near_links_over_several_tiles_lose_no_component(spark, monkeypatch, side):
+    monkeypatch.setattr(simhash, "SQUARE", side)
     r = random.Random(3)
     prints = [r.getrandbits(63) for _ in range(40)]
     for p in prints[:20]:  # chains of near fingerprints
