@@ -344,3 +344,47 @@ def test_best_unseen_items_over_several_blocks(spark, monkeypatch):
     assert {tuple(r) for r in got.collect()} == expected
     assert scoring.top_k_unseen(users, items.limit(0), spark.createDataFrame(seen, "user_id bigint, item_id bigint"), 6,
                                 "user_id", "item_id").count() == 0
+
+
+def test_errors_of_several_models_are_measured_block_by_block(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = [(int(u), int(i), float(r), bool(t)) for u, i, r, t in
+            zip(rng.choice(30, 900) // 2 * 3, rng.integers(0, 50, 900), rng.integers(1, 6, 900), rng.random(900) < 0.2)]
+    models = [[{k: (rng.normal(), rng.normal(size=2)) for k in range(n) if k % 7} for n in (45, 50)] for _ in range(3)]
+    tables = [tuple(spark.createDataFrame([(k, float(b), f.tolist()) for k, (b, f) in side.items()], mf.FACTOR_SCHEMA) for side in m)
+              for m in models]
+    monkeypatch.setattr(rating_blocks, "BLOCK_RATINGS", 50)  # some users are spread over several blocks
+    blocks = rating_blocks.rating_blocks(
+        spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, test boolean"), "user_id", "movie_id"
+    )
+    nothing = (0.0, np.zeros(2))
+    for got in blocks.clipped_errors(tables, 3.0, 2).collect():
+        users, items = models[got.model]
+        squares = np.zeros(2)
+        for u, i, r, t in rows:
+            (bu, p), (bi, q) = users.get(u, nothing), items.get(i, nothing)
+            squares[int(t)] += (np.clip(3 + bu + bi + p @ q, 1, 5) - r) ** 2
+        assert np.allclose([got.train, got.test], squares)
+        assert [got.n_train, got.n_test] == [sum(not x[3] for x in rows), sum(x[3] for x in rows)]
+
+
+def test_factors_go_to_few_blocks_and_only_where_needed(spark):
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(300_000 * cores).selectExpr("id % 5000 as user_id", "id div 5000 as movie_id", "3D as rating")
+    dense = rating_blocks.rating_blocks(many, "movie_id", "user_id")
+    assert dense.packed.count() <= cores and dense.routes is None
+    apart = rating_blocks.rating_blocks(spark.range(1000).selectExpr("id as user_id", "id as movie_id", "3D as rating"), "user_id", "movie_id")
+    assert cores < 3 or apart.routes.selectExpr("sum(size(blocks))").first()[0] == 1000
+
+
+@pytest.mark.parametrize("at_once", [3, 1024])
+def test_best_unseen_items_over_parts_of_the_items(at_once):
+    rng = np.random.default_rng(2)
+    left, right = rng.integers(-2, 3, (9, 2)).astype(float), rng.integers(-2, 3, (2, 40)).astype(float)
+    seen = np.nonzero(rng.random((9, 40)) < 0.4)
+    seen = (np.append(seen[0], np.full(38, 8)), np.append(seen[1], np.arange(38)))  # the last row has two items left at most
+    scores = left @ right
+    scores[seen] = -np.inf
+    want = [(r, c) for r in range(9) for c in sorted(range(40), key=lambda c: (-scores[r, c], c))[:4] if np.isfinite(scores[r, c])]
+    row, column, score = scoring._best_of_all(left, right, *seen, 4, at_once)
+    assert list(zip(row, column)) == want and np.array_equal(score, scores[row, column])
