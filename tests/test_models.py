@@ -388,3 +388,12 @@ def test_best_unseen_items_over_parts_of_the_items(at_once):
     want = [(r, c) for r in range(9) for c in sorted(range(40), key=lambda c: (-scores[r, c], c))[:4] if np.isfinite(scores[r, c])]
     row, column, score = scoring._best_of_all(left, right, *seen, 4, at_once)
     assert list(zip(row, column)) == want and np.array_equal(score, scores[row, column])
+
+
+def test_runs_of_any_length_are_summed():
+    rng = np.random.default_rng(6)
+    counts = np.array([0, 1, 3, 0, 2, 90, 7, 8, 1, 25, 0])
+    ends, at, factor = np.cumsum(counts), rng.integers(0, 12, counts.sum()), rng.normal(size=counts.sum())
+    source = rng.normal(size=(12, 4))
+    want = [(factor[e - n:e, None] * source[at[e - n:e]]).sum(axis=0) for n, e in zip(counts, ends)]
+    assert np.allclose(rating_blocks.sum_runs(source, at, factor, ends, rows_at_once=20), want)  # one run needs several turns
