@@ -397,3 +397,11 @@ def test_runs_of_any_length_are_summed():
     source = rng.normal(size=(12, 4))
     want = [(factor[e - n:e, None] * source[at[e - n:e]]).sum(axis=0) for n, e in zip(counts, ends)]
     assert np.allclose(rating_blocks.sum_runs(source, at, factor, ends, rows_at_once=20), want)  # one run needs several turns
+
+
+def test_several_checkpoints_are_read_at_once(spark, out_dir):
+    rows = spark.range(60).selectExpr("id % 7 as user_id", "id % 11 as movie_id", "1D + id % 5 as rating")
+    model = mf.train(rows, out_dir, dim=2, sweeps=3)
+    for side, table in zip(("users", "items"), mf.load_sweeps(spark, model.folder, range(2, 4)), strict=True):
+        want = {(n, *row[:2], *row[2]) for n in range(2) for row in getattr(mf.load_sweep(spark, model.folder, n + 2, 2), side).collect()}
+        assert {(row.model, row.id, row.bias, *row.factors) for row in table.collect()} == want
