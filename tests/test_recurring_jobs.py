@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from ratewise.models import mf
 from ratewise.operators.profile import profile_columns
 from ratewise.plans import job_site, mf_jobs, movies, sketches
 
@@ -86,6 +87,15 @@ def test_monthly_retraining_learns_from_new_rows(spark, small_tables, out_dir):
     assert again == got
 
 
+def test_ratings_are_packed_once_for_all_months(spark, small_tables, out_dir, monkeypatch):
+    packed = []
+    pack = mf.rating_blocks
+    monkeypatch.setattr(mf, "rating_blocks", lambda rows, own, other: packed.append(own) or pack(rows, own, other))
+    months = ("2026-03-01", "2026-04-01", "2026-06-01")
+    assert mf_jobs.mf_monthly_retrain(spark, small_tables, out_dir, months, dim=2, sweeps=1).count() == 3
+    assert sorted(packed) == ["movie_id", "user_id"]
+
+
 def test_profile_types_follow_from_all_values(spark):
     rows = [("0042", "1.50", "a", None, "9223372036854775808", "-0"), ("42", "15e-1", "A", "", "1", "0"),
             (None, "NaN", "a ", None, "1.0", "7"), ("-1", ".5", "1", None, None, "7")]
