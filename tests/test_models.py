@@ -377,6 +377,22 @@ def test_factors_go_to_few_blocks_and_only_where_needed(spark):
     assert cores < 3 or apart.routes.selectExpr("sum(size(blocks))").first()[0] == 1000
 
 
+def test_more_ratings_fill_the_blocks_before_factors_go_to_more_of_them(spark, out_dir, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(300 * cores).selectExpr("id % 97 as user_id", "id % 89 as movie_id", "1D + id % 5 as rating")
+    whole = rating_blocks.rating_blocks(rows, "user_id", "movie_id")
+    monkeypatch.setattr(rating_blocks, "BLOCK_RATINGS", 100)
+    filled = rating_blocks.rating_blocks(rows, "user_id", "movie_id")
+    assert len(filled.blocks) == cores < filled.packed.count()
+    items = spark.range(89).selectExpr("id", "0D as bias", "array(sin(id), cos(id)) as factors")
+    one, other = (
+        blocks.fit(items, 3.0, 2, 0.05, f"{out_dir}/{name}").toPandas().sort_values("id")
+        for name, blocks in (("whole", whole), ("filled", filled))
+    )
+    assert list(one.id) == list(other.id) == list(range(97))
+    assert np.allclose(one.bias, other.bias) and np.allclose(np.stack(one.factors), np.stack(other.factors))
+
+
 @pytest.mark.parametrize("at_once", [3, 1024])
 def test_best_unseen_items_over_parts_of_the_items(at_once):
     rng = np.random.default_rng(2)
