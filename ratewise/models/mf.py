mf_loss: shuffle ratings once for both joins

Symptom: mf_loss shuffled 41 MB for 17 MB of ratings. Every rating was sent by user and then again by movie, with the user's factors attached.
Evidence: The plan had an exchange of all ratings before each of its two sort-merge joins: 21 MB and 20 MB at 1.85 million ratings.
Fix: Ratings are dealt once into cells, one for each block of users and block of movies, and the factors are copied to the cells that need them. Both joins then run in place as hash joins. The plain joins stay if Spark can broadcast the movies or if there are few ratings for each id.
Effect: at 1 GB of input CPU 194 -> 196 s, shuffle 0.19 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.17 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 59 -> 59 MB; at 6 GB of input CPU 674 -> 669 s, shuffle 3.38 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.26 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 573 -> 42 MB; with hot keys, at 1 GB of input CPU 186 -> 200 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 59 -> 59 MB.

@@ -34,6 +34,10 @@ from ratewise.models.least_squares import FACTOR_SCHEMA
 from ratewise.models.rating_blocks import RatingBlocks, rating_blocks
 from ratewise.sources.store import path_exists, read_note, write_note
 
+#: Rows that :func:`loss` puts into a cell, about.  The larger the cells, the fewer copies of the factors are sent.
+CELL_ROWS = 1 << 20
+
+
 @dataclass
 class MfModel:
     """Global bias plus user and item tables ``(id, bias, factors)``."""
@@ -101,11 +105,37 @@ def init_factors(ids: DataFrame, dim: int = 5, stddev: float = 0.02, seed: int =
     )
 
 
-def predict(pairs: DataFrame, model: MfModel, user_col: str, item_col: str, pred_col: str = "pred") -> DataFrame:
-    """Add ``pred``; an id missing from the model contributes bias 0 and a zero vector."""
+def _in_cells(pairs: DataFrame, users: DataFrame, items: DataFrame, user_col: str, item_col: str,
+              blocks: tuple[int, int]) -> list[DataFrame]:
+    """The three tables, partitioned by a new column ``_cell``, which has a value for each block of users and block of items.
+
+    A pair lies in one cell.  Each user is copied to the cells of all item blocks, each item to those of all user blocks.
+    """
+    n_user, n_item = blocks
+    row = F.pmod(F.hash(F.col(user_col).try_cast("bigint")), F.lit(n_user)) * n_item
+    column = F.pmod(F.hash(F.col(item_col).try_cast("bigint")), F.lit(n_item))
+    placed = [
+        pairs.withColumn("_cell", row + column),
+        users.withColumn("_cell", F.explode(F.sequence(row, row + (n_item - 1)))),
+        items.withColumn("_cell", F.explode(F.sequence(column, column + n_item * (n_user - 1), F.lit(n_item)))),
+    ]
+    pairs, *sides = (table.repartitionById(n_user * n_item, F.col("_cell")) for table in placed)
+    return [pairs, *(side.hint("shuffle_hash") for side in sides)]  # a block is small, and pairs then need no sorting
+
+
+def predict(pairs: DataFrame, model: MfModel, user_col: str, item_col: str, pred_col: str = "pred",
+            blocks: tuple[int, int] | None = None) -> DataFrame:
+    """Add ``pred``; an id missing from the model contributes bias 0 and a zero vector.
+
+    With numbers of user and item ``blocks``, pairs are shuffled once for both joins, and the model's rows are copied
+    instead.  This pays off if there are many pairs for each id.
+    """
     u = model.users.select(F.col("id").alias(user_col), F.col("bias").alias("_bu"), F.col("factors").alias("_p"))
     i = model.items.select(F.col("id").alias(item_col), F.col("bias").alias("_bi"), F.col("factors").alias("_q"))
-    joined = pairs.join(u, user_col, "left").join(i, item_col, "left")
+    cell = ["_cell"] if blocks else []
+    if blocks:
+        pairs, u, i = _in_cells(pairs, u, i, user_col, item_col, blocks)
+    joined = pairs.join(u, [user_col, *cell], "left").join(i, [item_col, *cell], "left").drop(*cell)
     pred = (
         F.lit(model.global_bias)
         + F.coalesce(F.col("_bu"), F.lit(0.0))
@@ -115,10 +145,27 @@ def predict(pairs: DataFrame, model: MfModel, user_col: str, item_col: str, pred
     return joined.withColumn(pred_col, pred)
 
 
+def _fewest_copies(rows: int, users: int, items: int, cores: int) -> tuple[int, int] | None:
+    """Numbers of user and item blocks that copy the fewest rows of the model; None if these are a quarter of ``rows`` or more."""
+    cells = max(cores, -(-rows // CELL_ROWS))
+    copies, *blocks = min((users * n + items * -(-cells // n), -(-cells // n), n) for n in range(1, cells + 1))
+    return tuple(blocks) if 4 * copies < rows else None
+
+
+def _blocks(rows: DataFrame, model: MfModel) -> tuple[int, int] | None:
+    """The blocks in which :func:`predict` shuffles least for ``rows``; None if that is without any."""
+    spark = rows.sparkSession
+    items = model.items.count()
+    if items * 8 * (model.dim + 4) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return None  # Spark then broadcasts the items, and shuffles rows only by user
+    return _fewest_copies(rows.count(), model.users.count(), items, spark.sparkContext.defaultParallelism)
+
+
 def loss(rows: DataFrame, model: MfModel, reg: float, user_col: str, item_col: str,
          rating_col: str = "rating") -> DataFrame:
     """error_term, regularizer and loss of the objective over rows with a rating."""
-    scored = predict(rows.where(F.col(rating_col).isNotNull()), model, user_col, item_col)
+    rated = rows.where(F.col(rating_col).isNotNull())
+    scored = predict(rated, model, user_col, item_col, blocks=_blocks(rows, model))
     err = F.col("pred") - F.col(rating_col)
     penalty = V.sq_norm(V.or_zeros(F.col("_p"), model.dim)) + V.sq_norm(V.or_zeros(F.col("_q"), model.dim))
     out = scored.agg((F.lit(0.5) * F.sum(err * err)).alias("error_term"),

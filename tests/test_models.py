@@ -110,6 +110,59 @@ def test_mf_scores_loss_and_metrics(spark):
     assert M.mse(scored).first().mse == pytest.approx(2.229167, abs=1e-6)
 
 
+def _many_ratings(spark):
+    """400 ratings with repeated rows, ids that are null or not in the model, and null ratings; and the model."""
+    rng = np.random.default_rng(5)
+    rows = [(int(u) if u else None, int(i) if i else None, float(r) if r else None)
+            for u, i, r in zip(rng.integers(0, 12, 200), rng.integers(0, 9, 200), rng.integers(0, 6, 200))] * 2
+    users, items = ([(n, float(rng.normal()), rng.normal(size=2).tolist()) for n in range(1, last)] for last in (10, 8))
+    model = mf.MfModel(3.0, *(spark.createDataFrame(side, mf.FACTOR_SCHEMA) for side in (users, items)), 2)
+    return rows, spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double"), users, items, model
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    """Has small tables joined like large ones."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_mf_loss_counts_repeats_and_takes_unknown_ids_as_zeros(spark, no_broadcast):
+    rows, table, users, items, model = _many_ratings(spark)
+    (p, q), none = ({n: (b, np.array(f)) for n, b, f in side} for side in (users, items)), (0.0, np.zeros(2))
+    error = penalty = 0.0
+    for user, item, rating in rows:
+        if rating is not None:
+            (b_u, f_u), (b_i, f_i) = p.get(user, none), q.get(item, none)
+            error += (3 + b_u + b_i + f_u @ f_i - rating) ** 2 / 2
+            penalty += (f_u @ f_u + f_i @ f_i) / 2
+    assert tuple(mf.loss(table, model, 0.1, "user_id", "movie_id").first()) == pytest.approx((error, penalty, error + 0.1 * penalty))
+
+
+def test_mf_loss_shuffles_ratings_once(spark, no_broadcast):
+    _, table, _, _, model = _many_ratings(spark)
+    plan = mf.loss(table, model, 0.1, "user_id", "movie_id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 4  # ratings, users, items, sums
+
+
+@pytest.mark.parametrize("blocks", [(1, 1), (1, 3), (3, 1), (2, 3)])
+def test_mf_predictions_are_the_same_in_blocks(spark, blocks):
+    _, table, _, _, model = _many_ratings(spark)
+    whole, dealt = (mf.predict(table, model, "user_id", "movie_id", blocks=b) for b in (None, blocks))
+    assert dealt.columns == whole.columns
+    assert sorted(map(repr, dealt.collect())) == sorted(map(repr, whole.collect()))
+
+
+def test_mf_blocks_copy_fewer_rows_than_there_are_ratings():
+    assert mf._fewest_copies(1000, 90, 10, 4) == (4, 1)
+    assert mf._fewest_copies(40 * mf.CELL_ROWS, 1000, 1000, 4) in ((8, 5), (5, 8))
+    assert mf._fewest_copies(1000, 900, 800, 4) is None
+    assert mf._fewest_copies(0, 0, 0, 4) is None
+
+
 def _planted(spark, seed=7):
     """200 users x 100 items, 30% observed, biases plus a rank-3 product plus noise."""
     rng = np.random.default_rng(seed)
